@@ -19,7 +19,8 @@ from crashlens.functions import (
 from crashlens.functions.labels import DAY_TIME_LABELS
 from crashlens.operators import audits, filters, quality, relational
 from crashlens.operators.dedupe import newest_per_key
-from crashlens.operators.staging import drop_fields, stage_crashes, stage_people, stringify_columns, with_crash_year
+from crashlens.operators import staging
+from crashlens.operators.staging import drop_fields, stage_crashes, stage_people, with_crash_year
 from crashlens.plans import reports
 from crashlens.plans.ingest import extract_records, ingest_run, read_archive
 from crashlens.plans.refresh import rebuild_staged, replay_late_rows, replay_refresh
@@ -127,8 +128,9 @@ def stg_people(spark, data_dir):
     return staged_people(spark, data_dir)
 
 
-def stringify_feed_pages(spark, data_dir):
-    return stringify_columns(_src(spark, data_dir).read("feed_pages"))
+def stringify_columns(spark, data_dir):
+    """Every column of the landed page table as text."""
+    return staging.stringify_columns(_src(spark, data_dir).read("feed_pages"))
 
 
 # ---------------------------------------------------------------- filters
@@ -308,6 +310,15 @@ def raw_column_profile(spark, data_dir):
     return audits.column_profile(_src(spark, data_dir).read("crashes_data"))
 
 
+def schema_drift_report(spark, data_dir):
+    """Every field each dataset's API sent, when it first came, and whether the raw table declares it."""
+    src = _src(spark, data_dir)
+    datasets = src.datasets()
+    records = page_records(counted_fetches(src.read("feed_pages")))
+    declared = {d.dataset_key: RAW_COLUMNS_BY_DATASET[d.dataset_name] for d in datasets.values()}
+    return audits.field_drift(spark, records, declared)
+
+
 def quarantine_bad_pages(spark, data_dir):
     return quarantine(_src(spark, data_dir).read("feed_pages"))
 
@@ -346,10 +357,6 @@ def drop_computed_column(spark, data_dir):
     return drop_fields(wide, ds.drop_columns)
 
 
-def stringify_columns_job(spark, data_dir):
-    return stringify_feed_pages(spark, data_dir)
-
-
 def union_by_name(spark, data_dir):
     src = _src(spark, data_dir)
     ds = src.datasets()["crashes"]
@@ -404,7 +411,7 @@ def sink_dated_parquet(spark, data_dir):
     src = _src(spark, data_dir)
     ds = src.datasets()["crashes"]
     root = work_dir(spark, "dated_archive")
-    records = extract_records(src.read("feed_pages"), ds, None, with_extras=True)
+    records = extract_records(src.read("feed_pages"), ds, None, with_extras=True, windowed=False)
     path = f"{root}/{ds.archive_prefix}"
     write_dated_archive(records, path)
     write_dated_archive(spark.read.parquet(path).where(F.col("run_mode") == "bulk")

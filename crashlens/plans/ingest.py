@@ -57,12 +57,12 @@ def dataset_pages(feed: DataFrame, dataset: Dataset, run_mode: str | None,
 
 def extract_records(feed: DataFrame, dataset: Dataset, run_mode: str | None,
                     run_dates: list | None = None, with_extras: bool = False,
-                    broadcast_limit: int = BROADCAST_PAGE_LIMIT) -> DataFrame:
+                    broadcast_limit: int = BROADCAST_PAGE_LIMIT, windowed: bool = True) -> DataFrame:
     """Records of the counted pages as raw string columns plus run_mode and run_date.
 
     Daily runs keep only records dated after the start of the day before the
-    run date. With ``with_extras`` the undeclared fields ride along in
-    ``extra_fields``.
+    run date, unless ``windowed`` is false. With ``with_extras`` the
+    undeclared fields ride along in ``extra_fields``.
     """
     declared = RAW_COLUMNS_BY_DATASET[dataset.dataset_name]
     records = page_records(counted_fetches(dataset_pages(feed, dataset, run_mode, run_dates),
@@ -72,6 +72,8 @@ def extract_records(feed: DataFrame, dataset: Dataset, run_mode: str | None,
     if with_extras:
         cols.append(extra_fields(record, declared).alias("extra_fields"))
     out = records.select(*cols)
+    if not windowed:
+        return out
     if run_mode == "daily":
         out = dated_after_cutoff(out, dataset.date_column, F.col("run_date"))
     elif run_mode is None:
