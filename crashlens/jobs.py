@@ -22,6 +22,7 @@ from crashlens.operators.dedupe import newest_per_key
 from crashlens.operators import staging
 from crashlens.operators.staging import drop_fields, stage_crashes, stage_people, with_crash_year
 from crashlens.plans import reports
+from crashlens.plans.cycle import Lake, bootstrap, run_day
 from crashlens.plans.ingest import extract_records, ingest_run, read_archive
 from crashlens.plans.refresh import rebuild_staged, replay_late_rows, replay_refresh
 from crashlens.schemas import (
@@ -31,6 +32,11 @@ from crashlens.settings import unique_name, work_dir
 from crashlens.sinks.tables import append_to_table, overwrite_touched_partitions, write_dated_archive, write_year_partitioned
 from crashlens.sources.pages import page_records, counted_fetches, quarantine_bad_pages as quarantine, raw_rows_after
 from crashlens.sources.tables import TableSource
+from crashlens.streaming import (
+    StreamPaths, start_daily_counts, start_dedupe_by_key, start_drivers_by_sex, start_ingest,
+    start_quarantine, start_severity_by_cause,
+)
+from crashlens.streaming.ingest import run_to_end
 
 CAUSE = relational.CAUSE
 KEY = relational.KEY
@@ -483,3 +489,76 @@ def refresh_stg_people(spark, data_dir):
 def late_rows_audit(spark, data_dir):
     src = _src(spark, data_dir)
     return replay_late_rows(spark, src.read("feed_pages"), src.datasets()["crashes"])
+
+
+def daily_report_cycle(spark, data_dir):
+    """Bootstrap a lake with everything before the newest daily run, then run that day's cycle."""
+    src = _src(spark, data_dir)
+    feed = src.read("feed_pages")
+    datasets = src.datasets()
+    last = feed.where(F.col("run_mode") == "daily").agg(F.max("run_date")).collect()[0][0]
+    lake = Lake(work_dir(spark, "daily_cycle"))
+    tables = bootstrap(spark, feed, datasets, lake, last)
+    return run_day(spark, feed, datasets, lake, tables, last)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _feed_glob(data_dir: str) -> str:
+    """A glob naming exactly the landed page file.
+
+    A file stream source lists a folder or a glob, not a single file; the
+    bracket matches the last letter literally.
+    """
+    return f"{data_dir.rstrip('/')}/feed_pages.parque[t]"
+
+
+def _stream_paths(spark, purpose):
+    root = work_dir(spark, purpose)
+    return StreamPaths(f"{root}/out", f"{root}/checkpoint")
+
+
+def _stream_ingest(spark, data_dir, dataset_name):
+    ds = _src(spark, data_dir).datasets()[dataset_name]
+    paths = _stream_paths(spark, f"stream_{dataset_name}")
+    quarantine_paths = _stream_paths(spark, f"stream_{dataset_name}_quarantine")
+    run_to_end(start_quarantine(spark, _feed_glob(data_dir), quarantine_paths))
+    for _ in range(2):  # the second run finds no new pages and adds nothing
+        run_to_end(start_ingest(spark, _feed_glob(data_dir), ds, paths))
+    return spark.read.parquet(paths.output).select(*RAW_COLUMNS_BY_DATASET[dataset_name], "run_mode", "run_date")
+
+
+def stream_crash_ingest(spark, data_dir):
+    return _stream_ingest(spark, data_dir, "crashes")
+
+
+def stream_people_ingest(spark, data_dir):
+    return _stream_ingest(spark, data_dir, "people")
+
+
+def stream_dedupe_by_key(spark, data_dir):
+    ds = _src(spark, data_dir).datasets()["crashes"]
+    paths = _stream_paths(spark, "stream_dedupe")
+    run_to_end(start_dedupe_by_key(spark, _feed_glob(data_dir), ds, paths))
+    return spark.read.parquet(paths.output)
+
+
+def stream_drivers_by_sex(spark, data_dir):
+    ds = _src(spark, data_dir).datasets()["people"]
+    paths = _stream_paths(spark, "stream_drivers_by_sex")
+    run_to_end(start_drivers_by_sex(spark, _feed_glob(data_dir), ds, paths))
+    return spark.read.parquet(paths.output)
+
+
+def stream_severity_by_cause(spark, data_dir):
+    ds = _src(spark, data_dir).datasets()["crashes"]
+    paths = _stream_paths(spark, "stream_severity")
+    run_to_end(start_severity_by_cause(spark, _feed_glob(data_dir), ds, paths))
+    return spark.read.parquet(paths.output)
+
+
+def stream_daily_counts_watermark(spark, data_dir):
+    ds = _src(spark, data_dir).datasets()["crashes"]
+    paths = _stream_paths(spark, "stream_daily_counts")
+    run_to_end(start_daily_counts(spark, _feed_glob(data_dir), ds, paths))
+    return spark.read.parquet(paths.output)
