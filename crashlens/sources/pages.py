@@ -6,10 +6,11 @@ when its status is 200 and its body parses as a JSON array. A page counts once
 if any fetch of it is usable; usable fetches of one page are identical, so the
 one with the smallest page_id stands for the page.
 
-Bodies are the bulk of the data. They are never shuffled: the choice of one
+Bodies are the bulk of the data. They are not shuffled: the choice of one
 fetch per page is made on (page key, page_id, usable) alone and applied back
-with a semi-join, broadcast when the number of chosen pages is under a limit
-and a shuffle join otherwise.
+with a semi-join. The chosen ids are broadcast when the number of fetches (an
+upper bound on chosen pages, counted without reading any body) is under a
+limit; beyond it the semi-join shuffles.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.casts import to_timestamp_ntz
 from crashlens.functions.dates import previous_day_cutoff
-from crashlens.settings import cut_lineage
 
 PAGE_KEY = ["dataset_key", "run_mode", "run_date", "page_offset"]
 RECORD_SCHEMA = "array<map<string,string>>"
@@ -53,16 +53,16 @@ def fetch_flags(feed: DataFrame) -> DataFrame:
 def counted_fetches(feed: DataFrame, broadcast_limit: int = BROADCAST_PAGE_LIMIT) -> DataFrame:
     """One usable fetch per page: the usable fetch with the smallest page_id.
 
-    The chosen ids are materialized once in the checkpoint folder, so their
-    size is known before deciding how to join them back to the bodies.
+    There are never more chosen pages than fetches, and counting fetches reads
+    only the small key columns, so that count decides whether the chosen ids
+    may be broadcast.
     """
     chosen = (
         fetch_flags(feed).where("usable")
         .groupBy(*PAGE_KEY).agg(F.min("page_id").alias("page_id"))
         .select("page_id")
     )
-    chosen = cut_lineage(chosen)
-    if chosen.count() <= broadcast_limit:
+    if feed.select("page_id").count() <= broadcast_limit:
         chosen = F.broadcast(chosen)
     return feed.join(chosen, "page_id", "left_semi")
 

@@ -37,3 +37,10 @@ def test_projection_prunes_columns(spark):
     text = plan(jobs.severity_by_cause(spark, SF))
     read_schema = text[text.find("ReadSchema"):].split("\n")[0]
     assert "prim_contributory_cause" in read_schema and "street_name" not in read_schema
+
+
+def test_dedupe_limits_each_key_before_the_shuffle(spark):
+    text = plan(jobs.dedupe_by_key(spark, SF))
+    exchange_at = text.find("Exchange hashpartitioning(crash_record_id")
+    partial_at = text.find("WindowGroupLimit", exchange_at)
+    assert exchange_at > 0 and partial_at > exchange_at and "Partial" in text[partial_at:partial_at + 200]
