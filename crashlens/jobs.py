@@ -355,12 +355,21 @@ def _landed_records(spark, data_dir, dataset_name):
     return ds, page_records(counted_fetches(feed))
 
 
-def drop_computed_column(spark, data_dir):
-    """Landed crash records with the API's computed-region field removed."""
+def source_paged_json(spark, data_dir):
+    """Every record of the counted crash pages, both run modes, fields as sent.
+
+    Declared columns plus the dataset's dropped fields (still present here),
+    with the page offset, run mode and run date of each record.
+    """
     ds, records = _landed_records(spark, data_dir, "crashes")
-    wide = records.select(*[F.col("record").getItem(c).alias(c) for c in CRASH_RAW_COLUMNS + list(ds.drop_columns)],
+    return records.select(*[F.col("record").getItem(c).alias(c) for c in CRASH_RAW_COLUMNS + list(ds.drop_columns)],
                           "page_offset", "run_mode", "run_date")
-    return drop_fields(wide, ds.drop_columns)
+
+
+def drop_computed_column(spark, data_dir):
+    """Landed crash records with the API's computed-region field removed."""
+    ds = _src(spark, data_dir).datasets()["crashes"]
+    return drop_fields(source_paged_json(spark, data_dir), ds.drop_columns)
 
 
 def union_by_name(spark, data_dir):
@@ -491,6 +500,22 @@ def late_rows_audit(spark, data_dir):
     return replay_late_rows(spark, src.read("feed_pages"), src.datasets()["crashes"])
 
 
+def sink_view(spark, data_dir):
+    """Publish staged tables and the six reports as SQL views over year-partitioned tables.
+
+    The staged tables are written once; the views are definitions over them,
+    so every read recomputes the report from the tables' current contents.
+    Returns the severity report read through its view.
+    """
+    root = work_dir(spark, "views")
+    prefix = unique_name("v") + "_"
+    for name, staged in [("stg_crashes", staged_crashes(spark, data_dir)), ("stg_people", staged_people(spark, data_dir))]:
+        write_year_partitioned(with_crash_year(staged), f"{root}/{name}")
+        spark.read.parquet(f"{root}/{name}").createOrReplaceTempView(f"{prefix}{name}")
+    reports.publish_report_views(spark, spark.table(f"{prefix}stg_crashes"), spark.table(f"{prefix}stg_people"), prefix)
+    return spark.table(f"{prefix}severity_by_cause")
+
+
 def daily_report_cycle(spark, data_dir):
     """Bootstrap a lake with everything before the newest daily run, then run that day's cycle."""
     src = _src(spark, data_dir)
@@ -528,6 +553,16 @@ def _stream_ingest(spark, data_dir, dataset_name):
     return spark.read.parquet(paths.output).select(*RAW_COLUMNS_BY_DATASET[dataset_name], "run_mode", "run_date")
 
 
+def stream_daily_ingest(spark, data_dir):
+    """Ingest both datasets' landed pages as streams; records per dataset, run mode and run date."""
+    counts = []
+    for name in ("crashes", "people"):
+        rows = _stream_ingest(spark, data_dir, name)
+        counts.append(rows.groupBy("run_mode", "run_date").agg(F.count(F.lit(1)).alias("records"))
+                      .select(F.lit(name).alias("dataset_name"), "run_mode", "run_date", "records"))
+    return relational.union_by_name(*counts)
+
+
 def stream_crash_ingest(spark, data_dir):
     return _stream_ingest(spark, data_dir, "crashes")
 
