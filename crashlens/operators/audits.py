@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.casts import to_decimal, to_double, to_timestamp_ntz
 from crashlens.operators.filters import real_number
 from crashlens.operators.relational import CAUSE, KEY, weighted_driver_pairs
+from crashlens.operators.skew import skew_safe_join
 from crashlens.operators.staging import with_crash_year
 
 # Typed columns of each raw table and the cast staging applies to them.
@@ -29,7 +30,8 @@ _CAST = {"timestamp": to_timestamp_ntz, "decimal": to_decimal, "double": to_doub
 def orphan_people(people_raw: DataFrame, crashes_raw: DataFrame) -> DataFrame:
     """People whose crash key is NULL or matches no crash row (exact text)."""
     crash_keys = crashes_raw.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-    return people_raw.select("person_id", KEY).join(crash_keys, KEY, "left_anti").select("person_id", KEY)
+    people = people_raw.select("person_id", KEY)
+    return skew_safe_join(people, crash_keys, KEY, "left_anti").select("person_id", KEY)
 
 
 def exact_duplicates(raw: DataFrame, key: str = KEY, date_column: str = "crash_date") -> DataFrame:

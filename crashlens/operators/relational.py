@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.numeric import percentage
 from crashlens.operators.filters import is_driver, known_cause, real_number
+from crashlens.operators.skew import skew_safe_join
 
 KEY = "crash_record_id"
 CAUSE = "prim_contributory_cause"
@@ -28,15 +29,15 @@ def pair_crash_people(crashes: DataFrame, people: DataFrame) -> DataFrame:
 
     Repeated rows on either side multiply. Both sides are projected first, so
     the two crash_date columns stay apart: crash_date is the crash's,
-    person_crash_date the person's. Adaptive execution splits the partition of
-    a hot crash key across tasks.
+    person_crash_date the person's. A crash key holding many person rows is
+    split across tasks (see ``skew_safe_join``).
     """
     c = crashes.where(F.col(KEY).isNotNull()).select(
         KEY, "crash_date", CAUSE, "weather_condition")
     p = people.where(F.col(KEY).isNotNull()).select(
         KEY, "person_id", F.col("crash_date").alias("person_crash_date"),
         "person_type", "sex", "age_group")
-    return c.join(p, KEY, "inner").select(
+    return skew_safe_join(p, c, KEY, "inner").select(
         KEY, "person_id", "crash_date", CAUSE, "weather_condition",
         "person_crash_date", "person_type", "sex", "age_group")
 
@@ -84,14 +85,14 @@ def drivers_per_crash(crashes: DataFrame, people: DataFrame) -> DataFrame:
     """Each crash row with the number of driver rows of its crash (0 when none).
 
     The driver count per key is computed first, so the hot key arrives at the
-    join as a single row.
+    join as a single row; crash rows are the side whose hot keys are split.
     """
     counts = (
         people.where(is_driver(F.col("person_type")) & F.col(KEY).isNotNull())
         .groupBy(KEY).agg(F.count(F.lit(1)).alias("drivers"))
     )
     return (
-        crashes.select(KEY).join(counts, KEY, "left")
+        skew_safe_join(crashes.select(KEY), counts, KEY, "left")
         .select(KEY, F.coalesce(F.col("drivers"), F.lit(0)).cast("bigint").alias("drivers"))
     )
 
