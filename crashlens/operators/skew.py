@@ -2,12 +2,13 @@
 
 A hash join sends every row of a key to one task. When one crash key holds a
 third of all person rows, that task would hold a third of the data. Here the
-keys of the large side with more rows than a fair share (total rows divided
-by the number of shuffle partitions) are found first; there can be at most as
-many such keys as partitions, so the list is small by construction. Rows of a
-hot key are spread over several salts by a hash of the row (deterministic, so
-a recomputed task assigns the same salts), and the other side's rows of that
-key are repeated once per salt. Every other key has the single salt 0.
+keys of the large side with more rows than a fair share (its rows divided by
+the number of shuffle partitions) are found first. Fewer keys than
+partitions can exceed a fair share, so that list is small by construction and
+is broadcast. Rows of a hot key are spread over several salts by a hash of the
+row (deterministic, so a recomputed task assigns the same salts), and the
+other side's rows of that key are repeated once per salt. Every other key has
+the single salt 0.
 
 Rows with a NULL key never match; they bypass the join and are added back
 where the join type keeps them, so they do not all land in one partition.
@@ -15,41 +16,38 @@ where the join type keeps them, so they do not all land in one partition.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+SALTS = "_salts"
+
 
+def hot_keys(big: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Keys of ``big`` with more than rows/partitions rows, with the number of salts each gets.
 
-def hot_keys(big: DataFrame, key: str, partitions: int) -> dict:
-    """Keys of ``big`` with more than total/partitions rows, with the number of salts each needs."""
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = big.where(F.col(key).isNotNull()).count()
-    if total == 0:
-        return {}
-    share = max(1, total // partitions)
-    hot = counts.where(F.col("n") > share).limit(partitions).collect()
-    return {r[key]: min(partitions, math.ceil(r["n"] / share)) for r in hot}
+    At most ``partitions`` keys qualify. The result is cached: both join
+    sides read it.
+    """
+    keyed = big.where(F.col(key).isNotNull())
+    share = F.greatest(F.lit(1), F.floor(keyed.agg(F.count(F.lit(1))).scalar() / F.lit(partitions)))
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    hot = counts.where(F.col("n") > share).select(
+        key, F.least(F.lit(partitions), F.ceil(F.col("n") / share)).cast("int").alias(SALTS))
+    return F.broadcast(hot.cache())
 
 
-def _salted(big: DataFrame, key: str, hot: dict) -> DataFrame:
-    if not hot:
-        return big.withColumn(SALT, F.lit(0))
-    salts = F.create_map(*[x for k, s in hot.items() for x in (F.lit(k), F.lit(s))])
-    n = salts[F.col(key)]
+def _salted(big: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    n = F.col(SALTS)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), n.cast("long")).cast("int")
-    return big.withColumn(SALT, F.when(n.isNotNull(), spread).otherwise(F.lit(0)))
+    return (big.join(hot, key, "left")
+            .withColumn(SALT, F.when(n.isNotNull(), spread).otherwise(F.lit(0))).drop(SALTS))
 
 
-def _replicated(small: DataFrame, key: str, hot: dict) -> DataFrame:
-    if not hot:
-        return small.withColumn(SALT, F.lit(0))
-    salts = F.create_map(*[x for k, s in hot.items() for x in (F.lit(k), F.lit(s))])
-    n = salts[F.col(key)]
+def _replicated(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    n = F.col(SALTS)
     copies = F.when(n.isNotNull(), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0)))
-    return small.withColumn(SALT, F.explode(copies))
+    return small.join(hot, key, "left").withColumn(SALT, F.explode(copies)).drop(SALTS)
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
@@ -64,8 +62,8 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     keyed = big.where(F.col(key).isNotNull())
     hot = hot_keys(keyed, key, partitions)
     joined = _salted(keyed, key, hot).join(
-        _replicated(small.where(F.col(key).isNotNull()), key, hot), [key, SALT], how).drop(SALT)
-    if how == "inner" or how == "left_semi":
+        _replicated(small.where(F.col(key).isNotNull()), key, hot), [key, SALT], how)
+    joined = joined.drop(SALT)
+    if how in ("inner", "left_semi"):
         return joined
-    null_keyed = big.where(F.col(key).isNull())
-    return joined.unionByName(null_keyed, allowMissingColumns=True)
+    return joined.unionByName(big.where(F.col(key).isNull()), allowMissingColumns=True)

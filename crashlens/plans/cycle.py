@@ -18,7 +18,7 @@ from crashlens.operators import quality
 from crashlens.operators.staging import stage_crashes, stage_people
 from crashlens.plans import reports
 from crashlens.plans.ingest import ingest_run, read_archive
-from crashlens.plans.refresh import BATCH, refresh_staged, replay_refresh
+from crashlens.plans.refresh import BATCH, refresh_staged, replay_loads, stage_loads
 from crashlens.schemas import KEY_BY_DATASET, RAW_COLUMNS_BY_DATASET
 from crashlens.settings import Dataset, unique_name
 
@@ -58,9 +58,9 @@ def bootstrap(spark: SparkSession, feed: DataFrame, datasets: dict[str, Dataset]
                    .select("run_date").distinct().collect()]
         if earlier:
             ingest_run(spark, feed, ds, "daily", lake.archive_root, table, lake.raw_path(ds), run_dates=earlier)
-        replay_refresh(spark, feed.where((F.col("run_mode") == "bulk")
-                                         | (F.col("run_date") < F.lit(before).cast("date"))),
-                       ds, KEY_BY_DATASET[name], lake.staged_path(ds))
+        # The staged table is refreshed from the archive just written, so no page is parsed twice.
+        archived = read_archive(spark, f"{lake.archive_root}/{ds.archive_prefix}", RAW_COLUMNS_BY_DATASET[name])
+        replay_loads(spark, stage_loads(archived, ds), KEY_BY_DATASET[name], lake.staged_path(ds))
         tables[name] = table
     return tables
 

@@ -28,7 +28,8 @@ def test_equals_plain_join(spark, how):
 def test_hot_key_is_found_and_spread(spark):
     big, _ = tables(spark)
     hot = hot_keys(big.where(F.col("key").isNotNull()), "key", 8)
-    assert list(hot) == ["hot"] and hot["hot"] >= 3
+    rows = hot.collect()
+    assert [r.key for r in rows] == ["hot"] and rows[0]._salts >= 3
     spread = _salted(big.where(F.col("key") == "hot"), "key", hot).groupBy(SALT).count().collect()
-    assert len(spread) == hot["hot"]
+    assert len(spread) == rows[0]._salts
     assert max(r["count"] for r in spread) < 2 * min(r["count"] for r in spread)
