@@ -268,6 +268,10 @@ def weather_influence(spark, data_dir):
     return reports.weather_influence(staged_crashes(spark, data_dir))
 
 
+def weather_influence_by_day(spark, data_dir):
+    return reports.weather_influence_by_day(staged_crashes(spark, data_dir))
+
+
 def severity_by_cause_for_year(spark, data_dir, year: int = 2025):
     """Write staged crashes partitioned by year, then read back only ``year``."""
     path = work_dir(spark, "stg_crashes_by_year") + "/stg_crashes"

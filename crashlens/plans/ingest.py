@@ -25,7 +25,8 @@ from crashlens.schemas import RAW_COLUMNS_BY_DATASET
 from crashlens.settings import Dataset
 from crashlens.sinks.tables import append_to_table, write_dated_archive
 from crashlens.sources.pages import (
-    BROADCAST_PAGE_LIMIT, counted_fetches, dated_after_cutoff, page_records, quarantine_bad_pages,
+    BROADCAST_PAGE_LIMIT, counted_fetches, dated_after_cutoff, fetch_flags, page_records,
+    quarantine_bad_pages,
 )
 
 
@@ -57,7 +58,8 @@ def dataset_pages(feed: DataFrame, dataset: Dataset, run_mode: str | None,
 
 def extract_records(feed: DataFrame, dataset: Dataset, run_mode: str | None,
                     run_dates: list | None = None, with_extras: bool = False,
-                    broadcast_limit: int = BROADCAST_PAGE_LIMIT, windowed: bool = True) -> DataFrame:
+                    broadcast_limit: int = BROADCAST_PAGE_LIMIT, windowed: bool = True,
+                    flags: DataFrame | None = None) -> DataFrame:
     """Records of the counted pages as raw string columns plus run_mode and run_date.
 
     Daily runs keep only records dated after the start of the day before the
@@ -66,7 +68,7 @@ def extract_records(feed: DataFrame, dataset: Dataset, run_mode: str | None,
     """
     declared = RAW_COLUMNS_BY_DATASET[dataset.dataset_name]
     records = page_records(counted_fetches(dataset_pages(feed, dataset, run_mode, run_dates),
-                                           broadcast_limit))
+                                           broadcast_limit, flags))
     record = drop_record_fields(F.col("record"), dataset.drop_columns)
     cols = [record.getItem(c).alias(c) for c in declared] + [F.col("run_mode"), F.col("run_date")]
     if with_extras:
@@ -118,15 +120,19 @@ def ingest_run(spark: SparkSession, feed: DataFrame, dataset: Dataset, run_mode:
     """
     declared = RAW_COLUMNS_BY_DATASET[dataset.dataset_name]
     pages = dataset_pages(feed, dataset, run_mode, run_dates)
+    # Status and parse check of every fetch, one small row each, shared by the
+    # quarantine and the choice of one fetch per page.
+    flags = fetch_flags(pages).cache()
     quarantine_path = f"{archive_root}/_quarantine/{dataset.archive_prefix}"
-    (quarantine_bad_pages(pages).where(~F.coalesce(F.col("superseded"), F.lit(False)))
+    (quarantine_bad_pages(pages, flags).where(~F.coalesce(F.col("superseded"), F.lit(False)))
      .write.mode("append").parquet(quarantine_path))
 
     batch = extract_records(feed, dataset, run_mode, run_dates, with_extras=True,
-                            broadcast_limit=broadcast_limit)
+                            broadcast_limit=broadcast_limit, flags=flags)
     archive_path = f"{archive_root}/{dataset.archive_prefix}"
     write_dated_archive(batch, archive_path)
 
     written = read_archive(spark, archive_path, declared, run_mode, run_dates)
     append_to_table(written.select(*declared), raw_table, raw_path)
+    flags.unpersist()
     return IngestResult(archive_path, raw_table, raw_path, quarantine_path)

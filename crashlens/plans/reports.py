@@ -112,6 +112,25 @@ def weather_influence(crashes: DataFrame) -> DataFrame:
     return out.orderBy(F.col("crashe_likehood").desc_nulls_last(), F.col("weather_condition").asc_nulls_first())
 
 
+def weather_influence_by_day(crashes: DataFrame) -> DataFrame:
+    """Per weather condition, the percentage of its crash days that had a weather-caused crash.
+
+    A crash day of a condition is a calendar day with at least one crash in
+    that condition; undated crashes are left out. Conditions without any
+    weather-caused crash are absent, as in ``weather_influence``. Days are
+    first reduced to one row per (condition, day) with map-side partial
+    aggregation, so a busy day costs one row per task.
+    """
+    days = (crashes.where(F.col("crash_date").isNotNull())
+            .groupBy("weather_condition", F.to_date("crash_date").alias("crash_day"))
+            .agg(F.max((F.col(CAUSE) == "WEATHER").cast("int")).alias("weather_caused")))
+    grouped = days.groupBy("weather_condition").agg(
+        F.count(F.lit(1)).alias("days"), F.sum(F.coalesce(F.col("weather_caused"), F.lit(0))).alias("hit_days"))
+    ratio = F.when(F.col("weather_condition").isNotNull(), percentage(F.col("hit_days"), F.col("days")))
+    out = grouped.where(F.col("hit_days") > 0).select("weather_condition", ratio.alias("weather_day_share"))
+    return out.orderBy(F.col("weather_day_share").desc_nulls_last(), F.col("weather_condition").asc_nulls_first())
+
+
 REPORTS = {
     "severity_by_cause": lambda c, p: severity_by_cause(c),
     "cause_by_driver_age": cause_by_driver_age,

@@ -50,15 +50,17 @@ def fetch_flags(feed: DataFrame) -> DataFrame:
     )
 
 
-def counted_fetches(feed: DataFrame, broadcast_limit: int = BROADCAST_PAGE_LIMIT) -> DataFrame:
+def counted_fetches(feed: DataFrame, broadcast_limit: int = BROADCAST_PAGE_LIMIT,
+                    flags: DataFrame | None = None) -> DataFrame:
     """One usable fetch per page: the usable fetch with the smallest page_id.
 
     There are never more chosen pages than fetches, and counting fetches reads
     only the small key columns, so that count decides whether the chosen ids
-    may be broadcast.
+    may be broadcast. ``flags`` may pass in ``fetch_flags(feed)`` computed
+    once for several uses.
     """
     chosen = (
-        fetch_flags(feed).where("usable")
+        (flags if flags is not None else fetch_flags(feed)).where("usable")
         .groupBy(*PAGE_KEY).agg(F.min("page_id").alias("page_id"))
         .select("page_id")
     )
@@ -114,9 +116,9 @@ def raw_rows_after(df: DataFrame, date_column: str, cutoff_date: str) -> DataFra
     return df.where((F.col(date_column) >= F.lit(cutoff_date)) & (parsed > cutoff))
 
 
-def quarantine_bad_pages(feed: DataFrame) -> DataFrame:
+def quarantine_bad_pages(feed: DataFrame, flags: DataFrame | None = None) -> DataFrame:
     """Every unusable fetch, with why, and whether a usable fetch of its page exists."""
-    flags = fetch_flags(feed)
+    flags = flags if flags is not None else fetch_flags(feed)
     page_ok = flags.groupBy(*PAGE_KEY).agg(F.max(F.col("usable").cast("int")).alias("page_usable"))
     bad = flags.where(~F.col("usable"))
     return (

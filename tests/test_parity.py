@@ -10,7 +10,7 @@ from crashlens.testing import multiset_diff, normalize_rows
 
 ORDERED = {
     "severity_by_cause", "severity_by_cause_for_year", "cause_by_driver_sex", "drivers_by_sex",
-    "daytime_share_by_month", "weather_influence", "busiest_crashes_top10",
+    "daytime_share_by_month", "weather_influence", "busiest_crashes_top10", "weather_influence_by_day",
 }
 SORT_KEYS = {"sort_ascending": [1, 0], "sort_descending": [1, 0]}
 

@@ -17,17 +17,25 @@ def tables(spark, seed=3):
     return (spark.createDataFrame(big, "key string, b int"), spark.createDataFrame(small, "key string, s int"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
+def test_small_inputs_take_the_plain_join(spark, how):
+    big, small = tables(spark)
+    got = sorted(map(tuple, skew_safe_join(big, small, "key", how).collect()), key=repr)
+    assert got == sorted(map(tuple, big.join(small, "key", how).collect()), key=repr)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
 def test_equals_plain_join(spark, how):
     big, small = tables(spark)
-    got = sorted(map(tuple, skew_safe_join(big, small, "key", how, partitions=8).collect()), key=repr)
+    got = sorted(map(tuple, skew_safe_join(big, small, "key", how, partitions=8, min_hot_rows=10).collect()), key=repr)
     want = sorted(map(tuple, big.join(small, "key", how).collect()), key=repr)
     assert got == want
 
 
 def test_hot_key_is_found_and_spread(spark):
     big, _ = tables(spark)
-    hot = hot_keys(big.where(F.col("key").isNotNull()), "key", 8)
+    keyed = big.where(F.col("key").isNotNull())
+    hot = hot_keys(keyed, "key", 8, keyed.count() // 8)
     rows = hot.collect()
     assert [r.key for r in rows] == ["hot"] and rows[0]._salts >= 3
     spread = _salted(big.where(F.col("key") == "hot"), "key", hot).groupBy(SALT).count().collect()
