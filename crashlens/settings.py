@@ -50,12 +50,22 @@ def load_datasets(datasets: DataFrame) -> dict[str, Dataset]:
     return out
 
 
+class CheckpointDirUnset(RuntimeError):
+    """Raised on a cluster whose session names no shared checkpoint folder."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one only if unset."""
+    """The session's checkpoint folder; a fresh local one only in local mode when unset.
+
+    On a cluster a folder on the driver's disk would be invisible to the
+    executors, so an unset ``spark.checkpoint.dir`` is an error there.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise CheckpointDirUnset("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="crashlens-checkpoint-")
         spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set("spark.checkpoint.dir", configured)

@@ -44,3 +44,8 @@ def test_dedupe_limits_each_key_before_the_shuffle(spark):
     exchange_at = text.find("Exchange hashpartitioning(crash_record_id")
     partial_at = text.find("WindowGroupLimit", exchange_at)
     assert exchange_at > 0 and partial_at > exchange_at and "Partial" in text[partial_at:partial_at + 200]
+
+
+def test_one_year_report_reads_one_year_partition(spark):
+    text = plan(jobs.severity_by_cause_for_year(spark, SF, 2025))
+    assert "PartitionFilters: [isnotnull(crash_year" in text and "(crash_year#" in text and "= 2025)" in text
