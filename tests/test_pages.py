@@ -74,3 +74,11 @@ def test_daily_window_is_strictly_after_previous_midnight(spark):
 def test_drop_list_is_applied_without_error_when_absent(spark):
     out = extract_records(feed(spark, bulk_fetches(4)), CRASH_DATASET, "bulk", with_extras=True)
     assert out.where(F.size("extra_fields") > 0).count() == 0
+
+
+def test_dropping_an_absent_field_returns_rows_unchanged(spark):
+    from crashlens.operators.staging import drop_fields
+    from handmade import raw_people
+    people = raw_people(spark)
+    out = drop_fields(people, [":@computed_region_rpca_8um6"])
+    assert out.columns == people.columns and out.count() == people.count()
