@@ -42,14 +42,14 @@ def pair_crash_people(crashes: DataFrame, people: DataFrame) -> DataFrame:
         "person_crash_date", "person_type", "sex", "age_group")
 
 
-def weighted_driver_pairs(crashes: DataFrame, people: DataFrame, person_columns: list[str],
-                          person_filter: Column | None = None) -> DataFrame:
-    """Counts of (driver, crash) pairs per known cause and person columns.
-
-    Equivalent to joining known-cause crash rows with driver rows on the crash
-    key and counting pairs by (cause, *person_columns), but each side is
-    aggregated per key before the join, and the pair count of a key is the
-    product of the two side counts. Returns cause, person_columns and pairs.
+def driver_pair_counts(crashes: DataFrame, people: DataFrame, person_columns: list[str],
+                       person_filter: Column | None = None) -> DataFrame:
+    """Per crash key, cause and person columns: the number of (driver, crash) pairs.
+
+    Each side is aggregated per key before the join, and the pair count of a
+    key is the product of the two side counts. Rows are not yet summed over
+    keys; ``weighted_driver_pairs`` does that, and report shares can sum them
+    directly. Returns cause, person_columns and pairs.
     """
     d = people.where(is_driver(F.col("person_type")) & F.col(KEY).isNotNull())
     if person_filter is not None:
@@ -59,11 +59,19 @@ def weighted_driver_pairs(crashes: DataFrame, people: DataFrame, person_columns:
         crashes.where(known_cause(F.col(CAUSE)) & F.col(KEY).isNotNull())
         .groupBy(KEY, CAUSE).agg(F.count(F.lit(1)).alias("n_crashes"))
     )
-    return (
-        c.join(d, KEY, "inner")
-        .groupBy(CAUSE, *person_columns)
-        .agg(F.sum(F.col("n_people") * F.col("n_crashes")).alias("pairs"))
-    )
+    return c.join(d, KEY, "inner").select(
+        CAUSE, *person_columns, (F.col("n_people") * F.col("n_crashes")).alias("pairs"))
+
+
+def weighted_driver_pairs(crashes: DataFrame, people: DataFrame, person_columns: list[str],
+                          person_filter: Column | None = None) -> DataFrame:
+    """Counts of (driver, crash) pairs per known cause and person columns.
+
+    Equivalent to joining known-cause crash rows with driver rows on the crash
+    key and counting pairs by (cause, *person_columns).
+    """
+    return (driver_pair_counts(crashes, people, person_columns, person_filter)
+            .groupBy(CAUSE, *person_columns).agg(F.sum("pairs").alias("pairs")))
 
 
 def weighted_shares(pairs: DataFrame, key: str, label_column: str, labels: list[str],
