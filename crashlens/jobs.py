@@ -17,9 +17,8 @@ from crashlens.functions import (
     register_sql_functions, round_half_away, to_decimal, to_double, to_timestamp_ntz, yes_no_flag,
 )
 from crashlens.functions.labels import DAY_TIME_LABELS
-from crashlens.operators import audits, filters, quality, relational
+from crashlens.operators import audits, filters, quality, relational, staging
 from crashlens.operators.dedupe import newest_per_key
-from crashlens.operators import staging
 from crashlens.operators.staging import drop_fields, stage_crashes, stage_people, with_crash_year
 from crashlens.plans import reports
 from crashlens.plans.cycle import Lake, bootstrap, run_day
@@ -29,8 +28,11 @@ from crashlens.schemas import (
     CRASH_RAW_COLUMNS, CRASH_STAGED_COLUMNS, PEOPLE_STAGED_COLUMNS, RAW_COLUMNS_BY_DATASET,
 )
 from crashlens.settings import unique_name, work_dir
-from crashlens.sinks.tables import append_to_table, overwrite_touched_partitions, write_dated_archive, write_year_partitioned
-from crashlens.sources.pages import page_records, counted_fetches, quarantine_bad_pages as quarantine, raw_rows_after
+from crashlens.sinks.tables import (
+    append_to_table, overwrite_touched_partitions, write_dated_archive, write_year_partitioned,
+)
+from crashlens.sources.pages import counted_fetches, page_records, raw_rows_after
+from crashlens.sources.pages import quarantine_bad_pages as quarantine
 from crashlens.sources.tables import TableSource
 from crashlens.streaming import (
     StreamPaths, start_daily_counts, start_dedupe_by_key, start_drivers_by_sex, start_ingest,
@@ -47,57 +49,68 @@ def _src(spark: SparkSession, data_dir: str) -> TableSource:
 
 
 def staged_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw crash rows typed and labelled (stg_crashes)."""
     return stage_crashes(_src(spark, data_dir).read("crashes_data"))
 
 
 def staged_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw person rows typed and labelled (stg_people)."""
     return stage_people(_src(spark, data_dir).read("people_data"))
 
 
 # ---------------------------------------------------------------- column functions
 
 def fn_day_time(spark, data_dir):
+    """Each raw crash's hour text with its time-of-day label."""
     raw = _src(spark, data_dir).read("crashes_data")
     return raw.select(KEY, "crash_hour", day_time(to_decimal(F.col("crash_hour"))).alias("day_time"))
 
 
 def fn_age_group(spark, data_dir):
+    """Each raw person's age text with its age group."""
     raw = _src(spark, data_dir).read("people_data")
     return raw.select("person_id", "age", age_group(to_double(F.col("age"))).alias("age_group"))
 
 
 def fn_yes_no_flag(spark, data_dir):
+    """Each raw person's phone-use text with its three-valued flag."""
     raw = _src(spark, data_dir).read("people_data")
     return raw.select("person_id", "cell_phone_use", yes_no_flag(F.col("cell_phone_use")).alias("flag"))
 
 
 def fn_cast_timestamp(spark, data_dir, strict: bool = False):
+    """Each raw crash date text with its parsed timestamp (NULL, or a failure when strict, if it does not parse)."""
     raw = _src(spark, data_dir).read("crashes_data")
     return raw.select(KEY, "crash_date", to_timestamp_ntz(F.col("crash_date"), strict).alias("parsed"))
 
 
 def fn_cast_numeric(spark, data_dir, strict: bool = False):
+    """Each crash's speed limit and unit count as exact decimals."""
     raw = _src(spark, data_dir).read("crashes_data")
     return raw.select(KEY, to_decimal(F.col("posted_speed_limit"), strict).alias("speed"),
                       to_decimal(F.col("num_units"), strict).alias("units"))
 
 
 def fn_cast_double(spark, data_dir, strict: bool = False):
+    """Each crash's incapacitating and total injury counts as doubles, 'nan' kept as NaN."""
     raw = _src(spark, data_dir).read("crashes_data")
     return raw.select(KEY, to_double(F.col("injuries_incapacitating"), strict).alias("incapacitating"),
                       to_double(F.col("injuries_total"), strict).alias("total"))
 
 
 def fn_percentage(spark, data_dir):
+    """Per staged crash, incapacitating injuries as a percentage of all injuries."""
     return staged_crashes(spark, data_dir).select(
         KEY, percentage(F.col("injuries_incapacitating"), F.col("injuries_total")).alias("pct"))
 
 
 def fn_round(spark, data_dir):
+    """Per staged crash, that percentage rounded to two decimals, halves away from zero."""
     return fn_percentage(spark, data_dir).select(KEY, round_half_away(F.col("pct")).alias("pct2"))
 
 
 def fn_previous_day(spark, data_dir):
+    """Per daily run, the look-back cutoff: midnight starting the day before the run date."""
     feed = _src(spark, data_dir).read("feed_pages")
     runs = feed.where(F.col("run_mode") == "daily").select("dataset_key", "run_date").distinct()
     cutoff = previous_day_cutoff(F.col("run_date"))
@@ -106,6 +119,7 @@ def fn_previous_day(spark, data_dir):
 
 
 def fn_date_path(spark, data_dir):
+    """Per ingest run, its day text and dated archive key."""
     src = _src(spark, data_dir)
     runs = src.read("feed_pages").select("dataset_key", "run_mode", "run_date").distinct()
     prefixes = src.read("datasets").select("dataset_key", "archive_prefix")
@@ -116,6 +130,7 @@ def fn_date_path(spark, data_dir):
 
 
 def sql_functions(spark, data_dir):
+    """The label functions registered for SQL and applied to every raw person in a SQL query."""
     register_sql_functions(spark)
     view = unique_name("people_data")
     _src(spark, data_dir).read("people_data").createOrReplaceTempView(view)
@@ -127,10 +142,12 @@ def sql_functions(spark, data_dir):
 # ---------------------------------------------------------------- staging
 
 def stg_crashes(spark, data_dir):
+    """Every raw crash row typed, with its time-of-day label; no row dropped."""
     return staged_crashes(spark, data_dir)
 
 
 def stg_people(spark, data_dir):
+    """Every raw person row typed, with the phone flag and age group; no row dropped."""
     return staged_people(spark, data_dir)
 
 
@@ -142,18 +159,22 @@ def stringify_columns(spark, data_dir):
 # ---------------------------------------------------------------- filters
 
 def filter_equals(spark, data_dir):
+    """The drivers among staged people (person_type exactly 'DRIVER')."""
     return filters.drivers(staged_people(spark, data_dir))
 
 
 def filter_not_equals(spark, data_dir):
+    """Staged people whose sex is recorded and not 'X'."""
     return filters.without_sex_x(staged_people(spark, data_dir))
 
 
 def filter_not_in(spark, data_dir):
+    """Staged crashes with a known primary cause."""
     return filters.with_known_cause(staged_crashes(spark, data_dir))
 
 
 def filter_not_nan(spark, data_dir):
+    """Staged crashes whose incapacitating count is a real number."""
     return filters.with_real_incapacitating(staged_crashes(spark, data_dir))
 
 
@@ -168,18 +189,22 @@ def filter_high_water_mark(spark, data_dir):
 # ---------------------------------------------------------------- joins and subqueries
 
 def join_crash_people(spark, data_dir):
+    """Every staged person paired with the staged crash rows of their crash."""
     return relational.pair_crash_people(staged_crashes(spark, data_dir), staged_people(spark, data_dir))
 
 
 def correlated_count(spark, data_dir):
+    """Each staged crash row with the number of driver rows of its crash."""
     return relational.drivers_per_crash(staged_crashes(spark, data_dir), staged_people(spark, data_dir))
 
 
 def correlated_sum(spark, data_dir):
+    """Per primary cause, total injuries over crashes whose incapacitating count is a real number."""
     return relational.injury_total_by_cause(staged_crashes(spark, data_dir))
 
 
 def scalar_subquery(spark, data_dir):
+    """Drivers per sex beside the count of all drivers."""
     d = filters.drivers(staged_people(spark, data_dir))
     per_sex = relational.count_non_null(d, "sex", "n")
     return per_sex.withColumn("all_drivers", d.agg(F.count(F.lit(1))).scalar())
@@ -188,18 +213,22 @@ def scalar_subquery(spark, data_dir):
 # ---------------------------------------------------------------- aggregations
 
 def agg_count_rows(spark, data_dir):
+    """Staged crashes per weather condition."""
     return relational.count_rows(staged_crashes(spark, data_dir), "weather_condition", "n")
 
 
 def agg_count_non_null(spark, data_dir):
+    """Drivers per sex, counting the sex values, so missing sex reports 0."""
     return relational.count_non_null(filters.drivers(staged_people(spark, data_dir)), "sex", "n")
 
 
 def agg_sum(spark, data_dir):
+    """Total injuries per primary cause (NaN propagates, NULL skipped)."""
     return relational.sum_by(staged_crashes(spark, data_dir), CAUSE, "injuries_total", "injuries")
 
 
 def agg_max_timestamp(spark, data_dir):
+    """The newest crash timestamp of each staged table: its high-water mark."""
     c = staged_crashes(spark, data_dir).agg(F.max("crash_date").alias("max_crash_date"))
     p = staged_people(spark, data_dir).agg(F.max("crash_date").alias("max_crash_date"))
     return (c.select(F.lit("stg_crashes").alias("table_name"), "max_crash_date")
@@ -207,68 +236,83 @@ def agg_max_timestamp(spark, data_dir):
 
 
 def agg_distinct_keys(spark, data_dir):
+    """The distinct known causes among (driver, crash) pairs."""
     pairs = relational.weighted_driver_pairs(staged_crashes(spark, data_dir), staged_people(spark, data_dir), [])
     return pairs.select(CAUSE)
 
 
 def agg_share_pivot(spark, data_dir):
+    """Per crash month, the percentage of crashes in clear, rain and snow weather."""
     return relational.share_pivot(staged_crashes(spark, data_dir), "crash_month", "weather_condition",
                                   ["CLEAR", "RAIN", "SNOW"], ["clear_ratio", "rain_ratio", "snow_ratio"])
 
 
 def sort_ascending(spark, data_dir):
+    """All staged crashes by crash time, oldest first, undated first."""
     s = staged_crashes(spark, data_dir).select(KEY, "crash_date", CAUSE)
     return relational.order_ascending(s, "crash_date", KEY)
 
 
 def sort_descending(spark, data_dir):
+    """All staged crashes by total injuries, most first, then NaN, then NULL."""
     s = staged_crashes(spark, data_dir).select(KEY, "injuries_total")
     return relational.order_desc_numbers_first(s, "injuries_total", KEY)
 
 
 def crashes_per_year(spark, data_dir):
+    """Staged rows and distinct crashes per crash year."""
     return audits.rows_per_year(staged_crashes(spark, data_dir))
 
 
 def busiest_crashes_top10(spark, data_dir):
+    """The ten crash keys with the most person rows, a view of key skew."""
     return audits.busiest_keys(_src(spark, data_dir).read("people_data"), 10)
 
 
 def approx_distinct_crashes_by_cause(spark, data_dir):
+    """Distinct crashes per primary cause, estimated with HyperLogLog++ (1% relative error)."""
     return audits.approx_distinct_by(staged_crashes(spark, data_dir), CAUSE, KEY)
 
 
 def approx_driver_age_quantiles(spark, data_dir):
+    """Median and 90th-percentile driver age per known cause."""
     return audits.driver_age_quantiles(staged_crashes(spark, data_dir), staged_people(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reports
 
 def severity_by_cause(spark, data_dir):
+    """Incapacitating share of injuries per primary cause, highest first."""
     return reports.severity_by_cause(staged_crashes(spark, data_dir))
 
 
 def cause_by_driver_age(spark, data_dir):
+    """Age-group mix of drivers per known primary cause."""
     return reports.cause_by_driver_age(staged_crashes(spark, data_dir), staged_people(spark, data_dir))
 
 
 def cause_by_driver_sex(spark, data_dir):
+    """Female and male shares of drivers per known primary cause."""
     return reports.cause_by_driver_sex(staged_crashes(spark, data_dir), staged_people(spark, data_dir))
 
 
 def drivers_by_sex(spark, data_dir):
+    """Each recorded sex as a share of all drivers."""
     return reports.drivers_by_sex(staged_people(spark, data_dir))
 
 
 def daytime_share_by_month(spark, data_dir):
+    """Time-of-day mix of crashes per calendar month."""
     return reports.daytime_share_by_month(staged_crashes(spark, data_dir))
 
 
 def weather_influence(spark, data_dir):
+    """Per weather condition, the share of its crashes caused by weather."""
     return reports.weather_influence(staged_crashes(spark, data_dir))
 
 
 def weather_influence_by_day(spark, data_dir):
+    """Per weather condition, the share of its crash days with a weather-caused crash."""
     return reports.weather_influence_by_day(staged_crashes(spark, data_dir))
 
 
@@ -290,33 +334,40 @@ def publish_report_views(spark, data_dir):
 # ---------------------------------------------------------------- checks and audits
 
 def check_not_null(spark, data_dir):
+    """Staged crash rows without a key (the not-null assertion's failures)."""
     return quality.null_key_rows(staged_crashes(spark, data_dir), KEY)
 
 
 def check_unique(spark, data_dir):
+    """Staged crash keys occurring more than once (the unique assertion's failures)."""
     return quality.duplicate_keys(staged_crashes(spark, data_dir), KEY)
 
 
 def check_accepted_values(spark, data_dir):
+    """Time-of-day labels outside the six accepted ones (a warning-level assertion)."""
     return quality.unaccepted_values(staged_crashes(spark, data_dir), "day_time", DAY_TIME_LABELS)
 
 
 def orphan_people(spark, data_dir):
+    """People whose crash key is missing or matches no crash row."""
     src = _src(spark, data_dir)
     return audits.orphan_people(src.read("people_data"), src.read("crashes_data"))
 
 
 def raw_exact_duplicates(spark, data_dir):
+    """Raw crash rows repeated identically in every column, with their copy counts."""
     return audits.exact_duplicates(_src(spark, data_dir).read("crashes_data"))
 
 
 def unparseable_values_audit(spark, data_dir):
+    """Per typed raw column, how many non-NULL values staging turns into NULL."""
     src = _src(spark, data_dir)
     return audits.unparseable_counts(src.read("crashes_data"), "crashes_data").unionByName(
         audits.unparseable_counts(src.read("people_data"), "people_data"))
 
 
 def raw_column_profile(spark, data_dir):
+    """Per raw crash column: rows, NULLs and distinct values."""
     return audits.column_profile(_src(spark, data_dir).read("crashes_data"))
 
 
@@ -330,12 +381,14 @@ def schema_drift_report(spark, data_dir):
 
 
 def quarantine_bad_pages(spark, data_dir):
+    """Every unusable page fetch, why, and whether another fetch of the page is usable."""
     return quarantine(_src(spark, data_dir).read("feed_pages"))
 
 
 # ---------------------------------------------------------------- sources
 
 def source_table_scan(spark, data_dir):
+    """The raw crash table, resolved by dataset name through the settings table."""
     return _src(spark, data_dir).raw("crashes")
 
 
@@ -377,6 +430,7 @@ def drop_computed_column(spark, data_dir):
 
 
 def union_by_name(spark, data_dir):
+    """The raw crash table stacked with the daily crash increments by column name; run_date NULL for the former."""
     src = _src(spark, data_dir)
     ds = src.datasets()["crashes"]
     daily = extract_records(src.read("feed_pages"), ds, "daily").drop("run_mode")
@@ -395,18 +449,22 @@ def _ingest(spark, data_dir, dataset_name, run_mode):
 
 
 def ingest_crashes_bulk(spark, data_dir):
+    """Bulk crash load: quarantine, archive, raw append; returns the archived records."""
     return _ingest(spark, data_dir, "crashes", "bulk")
 
 
 def ingest_crashes_daily(spark, data_dir):
+    """Daily crash loads, run by run: quarantine, archive, raw append; returns the archived records."""
     return _ingest(spark, data_dir, "crashes", "daily")
 
 
 def ingest_people_bulk(spark, data_dir):
+    """Bulk people load: quarantine, archive, raw append; returns the archived records."""
     return _ingest(spark, data_dir, "people", "bulk")
 
 
 def ingest_people_daily(spark, data_dir):
+    """Daily people loads, run by run: quarantine, archive, raw append; returns the archived records."""
     return _ingest(spark, data_dir, "people", "daily")
 
 
@@ -440,6 +498,7 @@ def sink_dated_parquet(spark, data_dir):
 
 
 def sink_year_partitioned(spark, data_dir):
+    """Staged crashes written partitioned by crash year (NULL year its own partition), read back."""
     path = work_dir(spark, "stg_crashes_by_year") + "/stg_crashes"
     write_year_partitioned(with_crash_year(staged_crashes(spark, data_dir)), path)
     return spark.read.parquet(path).select(*CRASH_STAGED_COLUMNS, "crash_year")
@@ -458,6 +517,7 @@ def sink_insert_overwrite(spark, data_dir):
 # ---------------------------------------------------------------- staged tables
 
 def dedupe_by_key(spark, data_dir):
+    """The newest staged row per crash key; keyless rows all stay."""
     return newest_per_key(staged_crashes(spark, data_dir), KEY)
 
 
@@ -468,10 +528,12 @@ def _rebuild(spark, staged, key, name):
 
 
 def rebuild_stg_crashes(spark, data_dir):
+    """The staged crash table built in full: newest row per key, partitioned by crash year."""
     return _rebuild(spark, staged_crashes(spark, data_dir), KEY, "stg_crashes")
 
 
 def rebuild_stg_people(spark, data_dir):
+    """The staged people table built in full: newest row per person, partitioned by crash year."""
     return _rebuild(spark, staged_people(spark, data_dir), "person_id", "stg_people")
 
 
@@ -492,14 +554,17 @@ def _replay(spark, data_dir, dataset_name, key):
 
 
 def refresh_stg_crashes(spark, data_dir):
+    """The staged crash table after replaying the bulk load and every daily load in order."""
     return _replay(spark, data_dir, "crashes", KEY)
 
 
 def refresh_stg_people(spark, data_dir):
+    """The staged people table after replaying the bulk load and every daily load in order."""
     return _replay(spark, data_dir, "people", "person_id")
 
 
 def late_rows_audit(spark, data_dir):
+    """Per replayed crash load: the mark before it, its rows, and the rows the mark skips."""
     src = _src(spark, data_dir)
     return replay_late_rows(spark, src.read("feed_pages"), src.datasets()["crashes"])
 
@@ -513,7 +578,8 @@ def sink_view(spark, data_dir):
     """
     root = work_dir(spark, "views")
     prefix = unique_name("v") + "_"
-    for name, staged in [("stg_crashes", staged_crashes(spark, data_dir)), ("stg_people", staged_people(spark, data_dir))]:
+    tables = [("stg_crashes", staged_crashes(spark, data_dir)), ("stg_people", staged_people(spark, data_dir))]
+    for name, staged in tables:
         write_year_partitioned(with_crash_year(staged), f"{root}/{name}")
         spark.read.parquet(f"{root}/{name}").createOrReplaceTempView(f"{prefix}{name}")
     reports.publish_report_views(spark, spark.table(f"{prefix}stg_crashes"), spark.table(f"{prefix}stg_people"), prefix)
@@ -568,14 +634,17 @@ def stream_daily_ingest(spark, data_dir):
 
 
 def stream_crash_ingest(spark, data_dir):
+    """Crash pages ingested as a stream, each page once; the raw table it ends with."""
     return _stream_ingest(spark, data_dir, "crashes")
 
 
 def stream_people_ingest(spark, data_dir):
+    """People pages ingested as a stream, each page once; the raw table it ends with."""
     return _stream_ingest(spark, data_dir, "people")
 
 
 def stream_dedupe_by_key(spark, data_dir):
+    """Each crash emitted once by a stream with checkpointed state of seen keys."""
     ds = _src(spark, data_dir).datasets()["crashes"]
     paths = _stream_paths(spark, "stream_dedupe")
     run_to_end(start_dedupe_by_key(spark, _feed_glob(data_dir), ds, paths))
@@ -583,6 +652,7 @@ def stream_dedupe_by_key(spark, data_dir):
 
 
 def stream_drivers_by_sex(spark, data_dir):
+    """The drivers-by-sex shares kept current by a stream over people pages."""
     ds = _src(spark, data_dir).datasets()["people"]
     paths = _stream_paths(spark, "stream_drivers_by_sex")
     run_to_end(start_drivers_by_sex(spark, _feed_glob(data_dir), ds, paths))
@@ -590,6 +660,7 @@ def stream_drivers_by_sex(spark, data_dir):
 
 
 def stream_severity_by_cause(spark, data_dir):
+    """The severity ratio per cause kept current by a stream over crash pages."""
     ds = _src(spark, data_dir).datasets()["crashes"]
     paths = _stream_paths(spark, "stream_severity")
     run_to_end(start_severity_by_cause(spark, _feed_glob(data_dir), ds, paths))
@@ -597,6 +668,7 @@ def stream_severity_by_cause(spark, data_dir):
 
 
 def stream_daily_counts_watermark(spark, data_dir):
+    """Distinct crashes per crash day over the page stream, with a two-day lateness bound."""
     ds = _src(spark, data_dir).datasets()["crashes"]
     paths = _stream_paths(spark, "stream_daily_counts")
     run_to_end(start_daily_counts(spark, _feed_glob(data_dir), ds, paths))
