@@ -27,7 +27,7 @@ from crashlens.plans.refresh import rebuild_staged, replay_late_rows, replay_ref
 from crashlens.schemas import (
     CRASH_RAW_COLUMNS, CRASH_STAGED_COLUMNS, PEOPLE_STAGED_COLUMNS, RAW_COLUMNS_BY_DATASET,
 )
-from crashlens.settings import unique_name, work_dir
+from crashlens.settings import max_value, unique_name, work_dir
 from crashlens.sinks.tables import (
     append_to_table, overwrite_touched_partitions, write_dated_archive, write_year_partitioned,
 )
@@ -398,7 +398,7 @@ def source_daily_window(spark, data_dir):
     The run date is the day after the newest parseable crash_date.
     """
     raw = _src(spark, data_dir).read("crashes_data")
-    newest = raw.agg(F.max(to_timestamp_ntz(F.col("crash_date"))).alias("m")).collect()[0]["m"]
+    newest = max_value(raw.select(to_timestamp_ntz(F.col("crash_date")).alias("parsed")), "parsed")
     if newest is None:
         return raw.limit(0)
     cutoff_date = newest.date().isoformat()  # run date minus one day
@@ -591,7 +591,7 @@ def daily_report_cycle(spark, data_dir):
     src = _src(spark, data_dir)
     feed = src.read("feed_pages")
     datasets = src.datasets()
-    last = feed.where(F.col("run_mode") == "daily").agg(F.max("run_date")).collect()[0][0]
+    last = max_value(feed.where(F.col("run_mode") == "daily"), "run_date")
     lake = Lake(work_dir(spark, "daily_cycle"))
     tables = bootstrap(spark, feed, datasets, lake, last)
     return run_day(spark, feed, datasets, lake, tables, last)
