@@ -61,19 +61,26 @@ def overwrite_touched_partitions(df: DataFrame, path: str, partition: str = "cra
      .partitionBy(partition).parquet(path))
 
 
+# Folder value Spark writes for a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def clear_partitions(spark: SparkSession, table: str, path: str, columns: list[tuple[str, str]],
-                     partition: str, values: list[int]) -> None:
-    """Empty the given (non-NULL) partitions of a Parquet table with static overwrites.
+                     partition: str, values: list) -> None:
+    """Empty the given partitions of a Parquet table with static overwrites.
 
     Dynamic overwrite never clears a partition that receives no rows, so a
     partition left empty by a refresh is overwritten statically with nothing.
+    The table is declared over the same folder with the partition column as
+    text, so the NULL partition can be named by its folder value too.
     """
     if not values:
         return
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(f'`{c}` {t}' for c, t in columns)}) "
-        f"USING parquet PARTITIONED BY ({partition}) LOCATION '{path}'")
+    declared = ", ".join(f"`{c}` {'string' if c == partition else t}" for c, t in columns)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({declared}) "
+              f"USING parquet PARTITIONED BY ({partition}) LOCATION '{path}'")
     data_columns = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in columns if c != partition)
     for v in values:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition} = {int(v)}) "
+        value = NULL_PARTITION if v is None else str(int(v))
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition} = '{value}') "
                   f"SELECT {data_columns} WHERE false")
