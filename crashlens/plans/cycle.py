@@ -49,15 +49,10 @@ def bootstrap(spark: SparkSession, feed: DataFrame, datasets: dict[str, Dataset]
               before) -> dict[str, str]:
     """Load the bulk runs and the daily runs dated before ``before`` into an empty lake."""
     tables = {}
+    earlier = feed.where((F.col("run_mode") == "bulk") | (F.col("run_date") < F.lit(before).cast("date")))
     for name, ds in datasets.items():
         table = unique_name(ds.raw_table)
-        ingest_run(spark, feed, ds, "bulk", lake.archive_root, table, lake.raw_path(ds))
-        earlier = [r[0] for r in feed.where((F.col("dataset_key") == ds.dataset_key)
-                                            & (F.col("run_mode") == "daily")
-                                            & (F.col("run_date") < F.lit(before).cast("date")))
-                   .select("run_date").distinct().collect()]
-        if earlier:
-            ingest_run(spark, feed, ds, "daily", lake.archive_root, table, lake.raw_path(ds), run_dates=earlier)
+        ingest_run(spark, earlier, ds, None, lake.archive_root, table, lake.raw_path(ds))
         # The staged table is refreshed from the archive just written, so no page is parsed twice.
         archived = read_archive(spark, f"{lake.archive_root}/{ds.archive_prefix}", RAW_COLUMNS_BY_DATASET[name])
         replay_loads(spark, stage_loads(archived, ds), KEY_BY_DATASET[name], lake.staged_path(ds))

@@ -108,7 +108,7 @@ def read_archive(spark: SparkSession, archive_path: str, columns: list[str],
     return arc.select(*columns, "run_mode", run_date.alias("run_date"))
 
 
-def ingest_run(spark: SparkSession, feed: DataFrame, dataset: Dataset, run_mode: str,
+def ingest_run(spark: SparkSession, feed: DataFrame, dataset: Dataset, run_mode: str | None,
                archive_root: str, raw_table: str, raw_path: str,
                run_dates: list | None = None,
                broadcast_limit: int = BROADCAST_PAGE_LIMIT) -> IngestResult:
@@ -117,6 +117,8 @@ def ingest_run(spark: SparkSession, feed: DataFrame, dataset: Dataset, run_mode:
     ``run_dates`` limits the run to some dates; by default every run date of
     the run mode found in the landed pages is ingested, each into its own
     archive partition, which is what running the days one by one would give.
+    With ``run_mode`` None, bulk and daily runs are ingested together (daily
+    records still windowed by their run date).
     """
     declared = RAW_COLUMNS_BY_DATASET[dataset.dataset_name]
     pages = dataset_pages(feed, dataset, run_mode, run_dates)
