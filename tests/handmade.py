@@ -1,4 +1,7 @@
-"""Small raw tables built by the tests, in the raw all-string layout."""
+"""Small raw tables built by the tests, in the raw all-string layout.
+
+All rows here are made up for the tests; they describe no real crash or person.
+"""
 
 from __future__ import annotations
 

@@ -45,3 +45,16 @@ def test_failed_fetches_are_recorded_and_retried(spark, scratch):
     failed = [p for p in pages if p.http_status != 200]
     assert {p.page_offset for p in failed} == {4} and len(failed) == 3
     assert len({p.page_id for p in pages}) == len(pages)
+
+
+def test_daily_window_and_order_go_into_the_request():
+    from crashlens.sources.api import CrashApiReader, PageRange
+    reader = CrashApiReader({
+        "url_template": "https://api.example.invalid/resource/{dataset_key}.json?$limit={limit}&$offset={offset}"
+                        "&$order={order}&$where={where}",
+        "dataset_key": "k-crash", "key_column": "crash_record_id", "total_rows": "10", "page_limit": "4",
+        "run_date": "2023-02-04", "since": "2023-02-03T00:00:00.000", "date_column": "crash_date"})
+    assert [p.offset for p in reader.partitions()] == [0, 4, 8, 12]
+    url = reader._url(PageRange(1, 4, 4))
+    assert url.endswith("$limit=4&$offset=4&$order=crash_record_id"
+                        "&$where=crash_date%20%3E%20%272023-02-03T00%3A00%3A00.000%27")
