@@ -86,3 +86,24 @@ def test_stop_and_restart_loses_and_repeats_nothing(spark, scratch, stop_after):
     run_to_end(start_ingest(spark, landing, CRASH_DATASET, p, max_files_per_trigger=1))
     keys = sorted(r[0] for r in spark.read.parquet(p.output).select("crash_record_id").collect())
     assert keys == [f"c{i}" for i in range(1, 9)]
+
+
+def test_daily_counts_drop_records_behind_the_watermark(spark, scratch):
+    from crashlens.streaming import start_daily_counts
+    landing = f"{scratch}/landing"
+
+    def crash(key, when):
+        return dict(CRASHES[0], crash_record_id=key, crash_date=when)
+
+    first = [crash("a1", "2023-03-01T08:00:00.000"), crash("a2", "2023-03-01T09:00:00.000"),
+             crash("a2", "2023-03-01T09:00:00.000"), crash("b1", "2023-03-06T10:00:00.000")]
+    land(spark, landing, "k-crash", page_bodies(first, 10))
+    p = paths(scratch, "daily")
+    run_to_end(start_daily_counts(spark, landing, CRASH_DATASET, p, lateness="2 days", max_files_per_trigger=1))
+    # The watermark now stands at 2023-03-04 10:00: a crash of 03-02 arrives too late, one of 03-05 is kept.
+    later = [crash("c1", "2023-03-02T12:00:00.000"), crash("d1", "2023-03-05T12:00:00.000")]
+    land(spark, landing, "k-crash", page_bodies(later, 10), start_id=10, mode="daily", day=dt.date(2023, 3, 6))
+    run_to_end(start_daily_counts(spark, landing, CRASH_DATASET, p, lateness="2 days", max_files_per_trigger=1))
+    got = sorted((r.crash_day, r.crashes) for r in spark.read.parquet(p.output).collect())
+    # Only days wholly behind the watermark are final; the repeated a2 counts once, c1 is dropped.
+    assert got == [(dt.date(2023, 3, 1), 2)]
