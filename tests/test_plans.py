@@ -16,6 +16,7 @@ def test_reports_scan_each_input_once_and_run_no_python(spark):
         text = plan(getattr(jobs, name)(spark, SF))
         assert text.count("FileScan parquet") == scans, name
         assert "Python" not in text, name
+        assert ("Join" in text) == (scans == 2), name
 
 
 def test_people_are_aggregated_per_crash_before_the_join(spark):
