@@ -3,8 +3,8 @@
     python -m crashlens <job> <data_dir> [--output PATH] [--show N]
 
 Without --output the first rows are printed; with it the result is written
-as Parquet (replacing what is there). ``python -m crashlens --list`` prints
-the jobs.
+as Parquet (replacing what is there); --explain prints the physical plan.
+``python -m crashlens --list`` prints the jobs.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
@@ -42,7 +43,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
     spark = SparkSession.builder.appName(f"crashlens {args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.data_dir)
-    if args.output:
+    if args.explain:
+        result.explain("formatted")
+    elif args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)

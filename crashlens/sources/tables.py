@@ -51,6 +51,19 @@ class TableSource:
         for name in names:
             self.read(name).createOrReplaceTempView(name)
 
+    def register_staged_views(self) -> list[str]:
+        """Expose the raw tables and their staged forms (stg_crashes, stg_people) to SQL.
+
+        The staged views are definitions over the raw tables, typed on every
+        read, so SQL written against the staged tables runs as it is.
+        """
+        from crashlens.operators.staging import stage_crashes, stage_people
+
+        self.register_views()
+        stage_crashes(self.read("crashes_data")).createOrReplaceTempView("stg_crashes")
+        stage_people(self.read("people_data")).createOrReplaceTempView("stg_people")
+        return ["crashes_data", "people_data", "feed_pages", "datasets", "stg_crashes", "stg_people"]
+
 
 def read_dataset_settings(spark: SparkSession, root: str) -> dict[str, Dataset]:
     return TableSource(spark, root).datasets()
