@@ -400,7 +400,7 @@ def source_daily_window(spark, data_dir):
     raw = _src(spark, data_dir).read("crashes_data")
     newest = max_value(raw.select(to_timestamp_ntz(F.col("crash_date")).alias("parsed")), "parsed")
     if newest is None:
-        return raw.limit(0)
+        return raw.where(F.lit(False))
     cutoff_date = newest.date().isoformat()  # run date minus one day
     return raw_rows_after(raw, "crash_date", cutoff_date)
 

@@ -34,13 +34,13 @@ class Dataset:
 def load_datasets(datasets: DataFrame) -> dict[str, Dataset]:
     """Read the dataset settings table, keyed by dataset name.
 
-    The table holds one row per API dataset (a handful of rows), so it is
-    read to the driver as configuration.
+    The table holds one row per API dataset, so it is read to the driver as
+    configuration.
     """
     rows = datasets.select(
         "dataset_key", "dataset_name", "raw_table", "key_column", "date_column",
         "drop_columns", "bulk_page_limit", "archive_prefix",
-    ).limit(1000).collect()
+    ).collect()
     out = {}
     for r in rows:
         out[r.dataset_name] = Dataset(
