@@ -107,3 +107,23 @@ def test_daily_counts_drop_records_behind_the_watermark(spark, scratch):
     got = sorted((r.crash_day, r.crashes) for r in spark.read.parquet(p.output).collect())
     # Only days wholly behind the watermark are final; the repeated a2 counts once, c1 is dropped.
     assert got == [(dt.date(2023, 3, 1), 2)]
+
+
+def test_severity_stream_equals_batch_report(spark, scratch):
+    import math
+    from crashlens.operators.staging import stage_crashes
+    from crashlens.streaming import start_severity_by_cause
+    from handmade import raw_crashes
+    landing = f"{scratch}/landing"
+    bodies = page_bodies(CRASHES, 3)
+    land(spark, landing, "k-crash", bodies[:2])
+    p = paths(scratch, "severity")
+    run_to_end(start_severity_by_cause(spark, landing, CRASH_DATASET, p))
+    land(spark, landing, "k-crash", bodies[2:], start_id=10, offsets=[600])
+    run_to_end(start_severity_by_cause(spark, landing, CRASH_DATASET, p))
+
+    def norm(rows):
+        return sorted(((r[0] or ""), "nan" if r[1] is not None and math.isnan(r[1]) else r[1]) for r in rows)
+
+    want = reports.severity_by_cause(stage_crashes(raw_crashes(spark))).collect()
+    assert norm(spark.read.parquet(p.output).collect()) == norm(want)
