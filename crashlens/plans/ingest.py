@@ -85,6 +85,21 @@ def extract_records(feed: DataFrame, dataset: Dataset, run_mode: str | None,
     return out
 
 
+def spread_small_input(spark: SparkSession, pages: DataFrame, records: DataFrame) -> DataFrame:
+    """Spread the records of a small page table over the cores before the archive write.
+
+    A page table scanned in fewer partitions than there are cores holds at
+    most cores x split-size bytes, so moving its records by run is cheap, and
+    the day partitions are then written by many tasks instead of one. A larger
+    table is already spread by its scan and is written as it is read. Counting
+    the scan's partitions lists files only; it runs no job.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "run_mode", "run_date")
+
+
 @dataclass
 class IngestResult:
     archive_path: str
@@ -132,7 +147,7 @@ def ingest_run(spark: SparkSession, feed: DataFrame, dataset: Dataset, run_mode:
     batch = extract_records(feed, dataset, run_mode, run_dates, with_extras=True,
                             broadcast_limit=broadcast_limit, flags=flags)
     archive_path = f"{archive_root}/{dataset.archive_prefix}"
-    write_dated_archive(batch, archive_path)
+    write_dated_archive(spread_small_input(spark, pages, batch), archive_path)
 
     written = read_archive(spark, archive_path, declared, run_mode, run_dates)
     append_to_table(written.select(*declared), raw_table, raw_path)
