@@ -120,3 +120,33 @@ def test_double_cast_keeps_nan_and_nulls_text(spark, values):
             assert math.isnan(g)
         else:
             assert g == float(v)
+
+
+keys = st.one_of(st.none(), st.sampled_from(["hot", "k1", "k2", "k3"]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.integers(0, 5)), min_size=1, max_size=60),
+       st.lists(st.tuples(keys, st.integers(0, 5)), min_size=0, max_size=10),
+       st.sampled_from(["inner", "left", "left_anti", "left_semi"]), st.integers(2, 6))
+def test_salted_join_equals_plain_join(spark, big_rows, small_rows, how, partitions):
+    from crashlens.operators.skew import skew_safe_join
+    big = spark.createDataFrame(big_rows, "key string, b int")
+    small = spark.createDataFrame(small_rows, "key string, s int")
+    got = sorted(map(tuple, skew_safe_join(big, small, "key", how, partitions, min_hot_rows=1).collect()), key=repr)
+    assert got == sorted(map(tuple, big.join(small, "key", how).collect()), key=repr)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.one_of(st.none(), st.integers(0, 5))), min_size=1, max_size=40))
+def test_newest_per_key_matches_model(spark, rows):
+    from crashlens.operators.dedupe import newest_per_key
+    data = [(k, None if d is None else dt.datetime(2023, 1, 1 + d), i) for i, (k, d) in enumerate(rows)]
+    df = spark.createDataFrame(data, "crash_record_id string, crash_date timestamp_ntz, v int")
+    got = sorted(((r[0], r[1]) for r in newest_per_key(df, "crash_record_id").collect()), key=repr)
+    best = {}
+    for k, d, _ in data:
+        if k is not None and (k not in best or (d or dt.datetime.min) > (best[k] or dt.datetime.min)):
+            best[k] = d
+    want = sorted([(k, d) for k, d in best.items()] + [(k, d) for k, d, _ in data if k is None], key=repr)
+    assert got == want
