@@ -38,6 +38,7 @@ def valid_body(body: Column) -> Column:
 
 
 def usable_fetch(feed: DataFrame) -> Column:
+    """True for a fetch with status 200 whose body parses as a JSON array."""
     return (feed["http_status"] == 200) & valid_body(feed["body"])
 
 
