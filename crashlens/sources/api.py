@@ -13,7 +13,9 @@ Options:
 - ``dataset_key``, ``key_column`` (page order), ``run_mode``, ``run_date``
   ('YYYY-MM-DD').
 - ``total_rows``: rows to page through; one extra page past the end is
-  fetched, as the API signals the end with an empty page.
+  fetched, as the API signals the end with an empty page. Without it,
+  ``count_url_template`` (formatted like ``url_template``) is requested once
+  on the driver and must answer ``[{"count": "<rows>"}]``.
 - ``page_limit`` (default 50000), ``since`` (a daily window: only records
   dated after this text), ``date_column``, ``first_page_id``, ``retries``
   (default 3), ``timeout_s`` (default 60), ``app_token`` (sent as a header,
@@ -70,7 +72,19 @@ class CrashApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
         self.limit = int(options.get("page_limit", 50000))
-        self.total = int(options["total_rows"])
+        self.total = int(options["total_rows"]) if "total_rows" in options else self._count()
+
+    def _count(self) -> int:
+        o = self.options
+        url = o["count_url_template"].format(dataset_key=o["dataset_key"], where=urllib.parse.quote(self._where()))
+        status, body = fetch(url, float(o.get("timeout_s", 60)), o.get("app_token"))
+        if status != 200:
+            raise RuntimeError(f"row count request failed with status {status}")
+        return int(json.loads(body)[0]["count"])
+
+    def _where(self) -> str:
+        o = self.options
+        return f"{o.get('date_column', 'crash_date')} > '{o['since']}'" if o.get("since") else ""
 
     def partitions(self):
         pages = math.ceil(self.total / self.limit) + 1
@@ -78,12 +92,9 @@ class CrashApiReader(DataSourceReader):
 
     def _url(self, page: PageRange) -> str:
         o = self.options
-        where = ""
-        if o.get("since"):
-            where = f"{o.get('date_column', 'crash_date')} > '{o['since']}'"
         return o["url_template"].format(
             dataset_key=o["dataset_key"], limit=page.limit, offset=page.offset,
-            order=urllib.parse.quote(o.get("key_column", "")), where=urllib.parse.quote(where))
+            order=urllib.parse.quote(o.get("key_column", "")), where=urllib.parse.quote(self._where()))
 
     def read(self, page: PageRange):
         o = self.options

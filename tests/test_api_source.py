@@ -58,3 +58,17 @@ def test_daily_window_and_order_go_into_the_request():
     url = reader._url(PageRange(1, 4, 4))
     assert url.endswith("$limit=4&$offset=4&$order=crash_record_id"
                         "&$where=crash_date%20%3E%20%272023-02-03T00%3A00%3A00.000%27")
+
+
+def test_row_count_comes_from_the_count_endpoint(spark, scratch):
+    serve_pages(scratch, CRASHES, 3)
+    with open(os.path.join(scratch, "k-crash-count.json"), "w") as f:
+        json.dump([{"count": str(len(CRASHES))}], f)
+    register_api_source(spark)
+    pages = (spark.read.format("crash_api")
+             .option("url_template", f"file://{scratch}/{{dataset_key}}-{{offset}}.json")
+             .option("count_url_template", f"file://{scratch}/{{dataset_key}}-count.json")
+             .option("dataset_key", "k-crash").option("run_date", "2023-02-04").option("page_limit", "3").load())
+    assert pages.rdd.getNumPartitions() == 4
+    got = sorted(r.crash_record_id for r in extract_records(pages, CRASH_DATASET, "bulk").collect())
+    assert got == [f"c{i}" for i in range(1, 9)]
