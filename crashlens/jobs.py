@@ -537,11 +537,19 @@ def rebuild_stg_people(spark, data_dir):
     return _rebuild(spark, staged_people(spark, data_dir), "person_id", "stg_people")
 
 
-def staging_test_run(spark, data_dir):
-    """The five staging assertions over freshly rebuilt staged tables, one row each."""
+def staging_test_run(spark, data_dir, raise_on_error: bool = False):
+    """The five staging assertions over freshly rebuilt staged tables, one row each.
+
+    Every assertion runs even after a failure. With ``raise_on_error`` the job
+    then raises ``AssertionsFailed`` if an error-level assertion failed;
+    warnings never do.
+    """
     crashes = rebuild_stg_crashes(spark, data_dir)
     people = rebuild_stg_people(spark, data_dir)
-    return quality.run_assertions(spark, {"stg_crashes": crashes, "stg_people": people})
+    report = quality.run_assertions(spark, {"stg_crashes": crashes, "stg_people": people})
+    if raise_on_error:
+        quality.raise_for_failures(report)
+    return report
 
 
 def _replay(spark, data_dir, dataset_name, key):

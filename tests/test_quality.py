@@ -43,3 +43,14 @@ def test_warnings_alone_do_not_fail(spark):
     crashes = stage_crashes(raw_crashes(spark)).withColumn("day_time", F.lit("dusk"))
     report = quality.run_assertions(spark, {"stg_crashes": crashes, "stg_people": stage_people(raw_people(spark))})
     quality.raise_for_failures(report)
+
+
+def test_staging_test_run_reports_then_signals(spark):
+    from conftest import data_dir
+    from crashlens import jobs
+    report = jobs.staging_test_run(spark, data_dir("odd"))
+    failed = [r for r in report.collect() if r.status == "fail"]
+    assert len(report.collect()) == 5
+    if failed:
+        with pytest.raises(quality.AssertionsFailed):
+            jobs.staging_test_run(spark, data_dir("odd"), raise_on_error=True)
