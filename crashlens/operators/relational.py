@@ -74,6 +74,33 @@ def weighted_driver_pairs(crashes: DataFrame, people: DataFrame, person_columns:
             .groupBy(CAUSE, *person_columns).agg(F.sum("pairs").alias("pairs")))
 
 
+def driver_label_shares(crashes: DataFrame, people: DataFrame, label_column: str, labels: list[str],
+                        names: list[str], person_filter: Column | None = None) -> DataFrame:
+    """Per known cause, the share of (driver, crash) pairs whose driver has each listed label.
+
+    Drivers are counted per crash key with one column per label plus the
+    total (map-side partial aggregation folds a hot key into a row per task),
+    so their shuffle on the crash key is also the partitioning the join needs:
+    the larger side moves once. Crash rows are counted per (key, cause).
+    Shares are sums of label count times crash count over sums of total
+    count times crash count; unlisted and NULL labels stay in the total.
+    """
+    d = people.where(is_driver(F.col("person_type")) & F.col(KEY).isNotNull())
+    if person_filter is not None:
+        d = d.where(person_filter)
+    per_key = d.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count_if(F.col(label_column) == F.lit(v)).alias(f"_n{i}") for i, v in enumerate(labels)])
+    c = (
+        crashes.where(known_cause(F.col(CAUSE)) & F.col(KEY).isNotNull())
+        .groupBy(KEY, CAUSE).agg(F.count(F.lit(1)).alias("_crashes"))
+    )
+    joined = c.join(per_key, KEY, "inner")
+    total = F.sum(F.col("_total") * F.col("_crashes"))
+    return joined.groupBy(CAUSE).agg(*[
+        percentage(F.sum(F.col(f"_n{i}") * F.col("_crashes")), total).alias(n) for i, n in enumerate(names)])
+
+
 def weighted_shares(pairs: DataFrame, key: str, label_column: str, labels: list[str],
                     names: list[str], weight: str = "pairs") -> DataFrame:
     """Per key, the weighted share of each listed label, in percent.

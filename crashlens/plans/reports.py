@@ -18,7 +18,7 @@ from crashlens.functions.labels import AGE_GROUP_LABELS, DAY_TIME_LABELS
 from crashlens.functions.numeric import percentage, round_half_away
 from crashlens.operators.filters import drivers, recorded_sex, with_real_incapacitating
 from crashlens.operators.relational import (
-    CAUSE, driver_pair_counts, order_ascending, order_desc_numbers_first, share_pivot, weighted_shares,
+    CAUSE, driver_label_shares, order_ascending, order_desc_numbers_first, share_pivot,
 )
 
 AGE_RATIO_COLUMNS = ["child_ratio", "teen_ratio", "young_adults_ratio", "old_adults_ratio", "eldery_ratio"]
@@ -58,8 +58,7 @@ def cause_by_driver_age(crashes: DataFrame, people: DataFrame) -> DataFrame:
     Drivers without an age group stay in the denominator, so a row may total
     less than 100. Unordered.
     """
-    pairs = driver_pair_counts(crashes, people, ["age_group"])
-    return weighted_shares(pairs, CAUSE, "age_group", AGE_GROUP_LABELS, AGE_RATIO_COLUMNS)
+    return driver_label_shares(crashes, people, "age_group", AGE_GROUP_LABELS, AGE_RATIO_COLUMNS)
 
 
 def cause_by_driver_sex(crashes: DataFrame, people: DataFrame) -> DataFrame:
@@ -68,8 +67,8 @@ def cause_by_driver_sex(crashes: DataFrame, people: DataFrame) -> DataFrame:
     Drivers with NULL or 'X' sex leave both sides; other values stay in the
     denominator only.
     """
-    pairs = driver_pair_counts(crashes, people, ["sex"], person_filter=recorded_sex(F.col("sex")))
-    shares = weighted_shares(pairs, CAUSE, "sex", ["F", "M"], ["females_ratio", "males_ratio"])
+    shares = driver_label_shares(crashes, people, "sex", ["F", "M"], ["females_ratio", "males_ratio"],
+                                 person_filter=recorded_sex(F.col("sex")))
     return shares.orderBy(F.col("females_ratio").desc_nulls_last(), F.col(CAUSE).asc_nulls_first())
 
 
