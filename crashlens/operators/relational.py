@@ -48,8 +48,8 @@ def driver_pair_counts(crashes: DataFrame, people: DataFrame, person_columns: li
 
     Each side is aggregated per key before the join, and the pair count of a
     key is the product of the two side counts. Rows are not yet summed over
-    keys; ``weighted_driver_pairs`` does that, and report shares can sum them
-    directly. Returns cause, person_columns and pairs.
+    keys; ``weighted_driver_pairs`` does that. Returns cause, person_columns
+    and pairs.
     """
     d = people.where(is_driver(F.col("person_type")) & F.col(KEY).isNotNull())
     if person_filter is not None:
@@ -101,21 +101,6 @@ def driver_label_shares(crashes: DataFrame, people: DataFrame, label_column: str
         percentage(F.sum(F.col(f"_n{i}") * F.col("_crashes")), total).alias(n) for i, n in enumerate(names)])
 
 
-def weighted_shares(pairs: DataFrame, key: str, label_column: str, labels: list[str],
-                    names: list[str], weight: str = "pairs") -> DataFrame:
-    """Per key, the weighted share of each listed label, in percent.
-
-    Unlisted and NULL labels stay in the denominator; a label absent from a key
-    gives 0.
-    """
-    total = F.sum(weight)
-    aggs = [
-        percentage(F.sum(F.when(F.col(label_column) == F.lit(v), F.col(weight)).otherwise(0)), total).alias(n)
-        for v, n in zip(labels, names)
-    ]
-    return pairs.groupBy(key).agg(*aggs)
-
-
 def drivers_per_crash(crashes: DataFrame, people: DataFrame) -> DataFrame:
     """Each crash row with the number of driver rows of its crash (0 when none).
 
