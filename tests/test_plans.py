@@ -50,3 +50,14 @@ def test_dedupe_limits_each_key_before_the_shuffle(spark):
 def test_one_year_report_reads_one_year_partition(spark):
     text = plan(jobs.severity_by_cause_for_year(spark, SF, 2025))
     assert "PartitionFilters: [isnotnull(crash_year" in text and "(crash_year#" in text and "= 2025)" in text
+
+
+def test_people_shuffle_once_on_the_join_key(spark):
+    import re
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.cause_by_driver_age(spark, SF))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_key = re.findall(r"Exchange hashpartitioning\(crash_record_id#\d+, \d+\)", text)
+    assert len(by_key) == 2 and "age_group#" not in "".join(re.findall(r"Exchange hashpartitioning\([^)]*\)", text))
