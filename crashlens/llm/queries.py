@@ -7,8 +7,12 @@ Each function takes ``(spark, data_dir)`` and reads whole tables from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crashlens.llm.exact_duplicates import exact_duplicates
 from crashlens.llm.near_duplicates import near_duplicates
+from crashlens.llm.repeated_passages import drop_repeated_passages
+from crashlens.llm.source_mix import mix_plan
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +22,20 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their runs of four words."""
     return near_duplicates(_table(spark, data_dir, "documents"), width=4)
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text, white space aside."""
+    return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words taken of each document when the sources are mixed by weights 1, 2, 3 in turn."""
+    plan = mix_plan(_table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur again."""
+    left = drop_repeated_passages(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
