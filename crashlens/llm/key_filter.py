@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 24
+#: A key sets two bits, found by its low bits and by those after them.
+_PROBES = (0, 24)
 
 
 class KeyFilter:
-    """Set bits of a fixed-size table, one per key."""
+    """Bits of a fixed-size table, two per key."""
 
     def __init__(self, table: np.ndarray):
         self.table = table
@@ -27,7 +29,7 @@ class KeyFilter:
         key = F.col(keys.columns[0])
         rows = (
             keys.where(key.isNotNull())
-            .select(key.bitwiseAND(F.lit(bits - 1)).alias("slot"))
+            .select(F.explode(F.array(*[F.shiftright(key, by).bitwiseAND(F.lit(bits - 1)) for by in _PROBES])).alias("slot"))
             .groupBy(F.expr("shiftright(slot, 6)").alias("at"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 AS int)))").alias("bits"))
             .toArrow()
@@ -38,5 +40,8 @@ class KeyFilter:
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """For each key, whether it may be in the set."""
-        slot = keys.view(np.uint64) & np.uint64(len(self.table) * 64 - 1)
-        return (self.table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+        held = np.ones(len(keys), bool)
+        for by in _PROBES:
+            slot = (keys.view(np.uint64) >> np.uint64(by)) & np.uint64(len(self.table) * 64 - 1)
+            held &= (self.table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+        return held

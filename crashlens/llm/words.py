@@ -56,10 +56,14 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 @dataclass
 class Words:
-    """The words of some consecutive texts: ``first[i]:first[i + 1]`` are those of text i."""
+    """The words of some consecutive texts: ``first[i]:first[i + 1]`` are those of text i.
+
+    ``data`` holds the UTF-8 bytes of the texts, text i from ``bounds[i]`` on.
+    """
 
     rows: slice
     data: np.ndarray
+    bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -109,5 +113,5 @@ def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         after[bounds[bounds > 0] - 1] = False
         starts = np.flatnonzero(inside & ~before)
         ends = np.flatnonzero(inside & ~after) + 1
-        yield Words(slice(row, to), data, starts, ends, np.searchsorted(starts, bounds), _hash_words(data, starts, ends, lower))
+        yield Words(slice(row, to), data, bounds, starts, ends, np.searchsorted(starts, bounds), _hash_words(data, starts, ends, lower))
         row = to
