@@ -9,12 +9,14 @@ similarity of their sets reaches a threshold.
    candidates. A pair at similarity 0.8 is missed with probability 4e-7.
 2. Documents with the same set are one class, and only its smallest doc_id
    takes part in the search, so a thousand copies cost as much as one.
-3. Members of a band bucket are first compared with the bucket's smallest
-   document only. What this leaves apart is then compared with all members that
-   lie in another component. A large group of similar documents so costs one
-   comparison per member, and no link between components is lost.
-4. Signatures rule out clearly different pairs; the others are confirmed on
-   their full sets.
+3. Members of a band bucket are compared on their full sets with the bucket's centre, the
+   document that shares band values most often, such as the original of edited copies. Two members that are both linked with it need no
+   comparison. Of the others, two can only be linked if both share enough with the centre,
+   or if they share shingles that the centre lacks; pairs found by these rules are
+   the only ones compared. A large group of edited copies so costs about one comparison per
+   copy, and no link between components is lost.
+4. Signatures rule out clearly different ones among the pairs of members; the rest is confirmed
+   on full sets.
 """
 
 from __future__ import annotations
@@ -114,19 +116,31 @@ def _alike(threshold_pct: int):
     return run
 
 
-def _confirmed(threshold_pct: int):
-    """Keep pairs whose full sets (``x``, ``y``) reach the threshold."""
+def _compare(threshold_pct: int):
+    """Compare the full sets (``x``, ``y``) of each pair.
+
+    ``common`` counts the shared shingles by their first six bits: what ``a`` and a third document
+    both share with ``b`` is at most the sum of the smaller counts.
+    ``extras`` are shingles that only ``a`` has, in order. Documents linked with ``a`` that share with it
+    more than ``b`` does share one of the first fifth (at a threshold of 80) of their shingles outside ``b``, so
+    no more are kept.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            shared, sizes, others, extras, common = [], [], [], [], []
             for x, y in zip(batch["x"], batch["y"], strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= threshold_pct * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                in_both = np.isin(x, y, assume_unique=True)
+                only = x[~in_both]
+                common.append(np.bincount((x[in_both] >> np.uint64(58)).astype(np.int64), minlength=64))
+                shared.append(len(x) - len(only))
+                sizes.append(len(x))
+                others.append(len(y))
+                least = max(1, -(-threshold_pct * len(x) // 100) - shared[-1])
+                extras.append(only[: max(0, len(only) - least + 1)].view(np.int64))
+            columns = [batch["a"], batch["b"], *(pa.array(v, pa.int64()) for v in (sizes, others, shared)), pa.array(common, pa.list_(pa.int64())), pa.array(extras, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "size", "size_b", "shared", "common", "extras"])
 
     return run
 
@@ -138,13 +152,26 @@ def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
 
 
-def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, width: int, threshold_pct: int) -> DataFrame:
-    """The candidate pairs that are links."""
-    pairs = _beside(pairs.distinct(), sketches, "signature").mapInArrow(_alike(threshold_pct), "a long, b long")
-    pairs = stored(pairs, "candidate-pairs")
+def _compared(pairs: DataFrame, docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
+    """Full comparison of pairs ``a``, ``b``, and whether they are ``linked``."""
     wanted = KeyFilter.of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    sets = docs.select("doc_id", "text").mapInArrow(_sets(width, wanted), "doc_id long, shingles binary")
-    return stored(_beside(pairs, sets, "shingles").mapInArrow(_confirmed(threshold_pct), "a long, b long"), "links")
+    sets = docs.mapInArrow(_sets(width, wanted), "doc_id long, shingles binary")
+    compared = _beside(pairs, sets, "shingles").mapInArrow(_compare(threshold_pct), "a long, b long, size long, size_b long, shared long, common array<long>, extras array<long>")
+    return stored(compared.withColumn("linked", F.expr(f"100 * shared >= {threshold_pct} * (size + size_b - shared)")), "compared-pairs")
+
+
+def _unsettled(compared: DataFrame, groups: DataFrame, threshold_pct: int) -> DataFrame:
+    """Pairs of one centre's members that lie in different components and may yet be linked."""
+    groups = groups.select(F.col("node").alias("a"), "component")
+    members = compared.join(groups, "a", "left").select("a", F.col("b").alias("centre"), "size", "shared", "common", "extras", "linked", F.coalesce("component", "a").alias("component"))
+    x, y = members.where("NOT linked").alias("x"), members.alias("y")
+    apart = F.expr("x.centre = y.centre AND x.component <> y.component")
+    both = "aggregate(zip_with(x.common, y.common, (p, q) -> least(p, q)), 0L, (total, n) -> total + n)"
+    enough = [F.expr(f"{100 + threshold_pct} * {most} >= {threshold_pct} * (x.size + y.size)") for most in ("least(x.shared, y.shared)", both)]
+    by_centre = x.join(y, apart & enough[0] & enough[1]).select("x.a", F.col("y.a").alias("b"))
+    x, y = (m.select("a", "centre", "component", F.explode("extras").alias("shingle")).alias(n) for m, n in ((members.where("NOT linked"), "x"), (members, "y")))
+    by_extra = x.join(y, apart & F.expr("x.shingle = y.shingle")).select("x.a", F.col("y.a").alias("b"))
+    return by_centre.unionByName(by_extra).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold_pct: int = 80) -> DataFrame:
@@ -162,25 +189,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold_pct: int = 80) ->
     firsts = stored(sketches.join(classes, F.col("doc_id") == F.col("first"), "left_semi"), "class-representatives")
 
     members = firsts.select(F.explode("bands").alias("bucket"), "doc_id")
-    stars = members.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    near_first = members.join(stars, "bucket").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
-    links = _links(near_first, docs, firsts, width, threshold_pct)
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "bucket"), "shared-buckets")
+    members = members.join(members.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id")
+    centres = members.groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("weight"), "doc_id")).alias("b"))
+    to_centre = members.join(centres, "bucket").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    to_centre = stored(to_centre, "bucket-pairs")
+    compared = _compared(to_centre, docs, width, threshold_pct)
+    links = compared.where("linked").select("a", "b")
     groups = connected_components(links)
 
-    placed = (
-        members.join(stars.select("bucket"), "bucket")
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    )
-    placed = stored(placed, "bucket-members")
-    split = (
-        placed.groupBy("bucket", "component").count()
-        .groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1")
-    )
-    apart = placed.join(split, "bucket").where("component <> main").select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("ca"))
-    others = placed.join(split.select("bucket"), "bucket").select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("cb"))
-    across = apart.join(others, "bucket").where("ca <> cb").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = _links(across, docs, firsts, width, threshold_pct)
+    unsettled = _beside(_unsettled(compared, groups, threshold_pct), firsts, "signature").mapInArrow(_alike(threshold_pct), "a long, b long")
+    more = _compared(stored(unsettled, "unsettled-pairs"), docs, width, threshold_pct).where("linked").select("a", "b")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
