@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 MAX_LETTERS = 4
 _LETTERS = re.compile(r"[^\W\d_]+")
-_MEMO = 200_000
+#: Words whose scores a worker remembers, and documents counted at a time; both bound its memory.
+_MEMO, _COUNTED_TOGETHER = 50_000, 1000
 
 
 def _grams(word: str) -> Iterator[str]:
@@ -30,7 +31,7 @@ def _grams(word: str) -> Iterator[str]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(at, _COUNTED_TOGETHER) for b in batches for at in range(0, b.num_rows, _COUNTED_TOGETHER)):
         by_lang: dict[str, Counter] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
             by_lang.setdefault(lang, Counter()).update(_LETTERS.findall((text.as_py() or "").lower()))

@@ -26,7 +26,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
@@ -139,7 +139,7 @@ def _compare(threshold_pct: int):
                 others.append(len(y))
                 least = max(1, -(-threshold_pct * len(x) // 100) - shared[-1])
                 extras.append(only[: max(0, len(only) - least + 1)].view(np.int64))
-            columns = [batch["a"], batch["b"], *(pa.array(v, pa.int64()) for v in (sizes, others, shared)), pa.array(common, pa.list_(pa.int64())), pa.array(extras, pa.list_(pa.int64()))]
+            columns = [batch["a"], batch["b"], *(pa.array(v, pa.int64()) for v in (sizes, others, shared)), pa.array(common, pa.list_(pa.int32())), pa.array(extras, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "size", "size_b", "shared", "common", "extras"])
 
     return run
@@ -156,7 +156,7 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int, threshold_pct: int)
     """Full comparison of pairs ``a``, ``b``, and whether they are ``linked``."""
     wanted = KeyFilter.of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
     sets = docs.mapInArrow(_sets(width, wanted), "doc_id long, shingles binary")
-    compared = _beside(pairs, sets, "shingles").mapInArrow(_compare(threshold_pct), "a long, b long, size long, size_b long, shared long, common array<long>, extras array<long>")
+    compared = _beside(pairs, sets, "shingles").mapInArrow(_compare(threshold_pct), "a long, b long, size long, size_b long, shared long, common array<int>, extras array<long>")
     return stored(compared.withColumn("linked", F.expr(f"100 * shared >= {threshold_pct} * (size + size_b - shared)")), "compared-pairs")
 
 
@@ -166,11 +166,15 @@ def _unsettled(compared: DataFrame, groups: DataFrame, threshold_pct: int) -> Da
     members = compared.join(groups, "a", "left").select("a", F.col("b").alias("centre"), "size", "shared", "common", "extras", "linked", F.coalesce("component", "a").alias("component"))
     x, y = members.where("NOT linked").alias("x"), members.alias("y")
     apart = F.expr("x.centre = y.centre AND x.component <> y.component")
-    both = "aggregate(zip_with(x.common, y.common, (p, q) -> least(p, q)), 0L, (total, n) -> total + n)"
-    enough = [F.expr(f"{100 + threshold_pct} * {most} >= {threshold_pct} * (x.size + y.size)") for most in ("least(x.shared, y.shared)", both)]
-    by_centre = x.join(y, apart & enough[0] & enough[1]).select("x.a", F.col("y.a").alias("b"))
-    x, y = (m.select("a", "centre", "component", F.explode("extras").alias("shingle")).alias(n) for m, n in ((members.where("NOT linked"), "x"), (members, "y")))
-    by_extra = x.join(y, apart & F.expr("x.shingle = y.shingle")).select("x.a", F.col("y.a").alias("b"))
+    in_centre = "aggregate(zip_with(x.common, y.common, (p, q) -> least(p, q)), 0, (total, n) -> total + n)"
+
+    def may_link(most_shared: str) -> Column:
+        return F.expr(f"{100 + threshold_pct} * ({most_shared}) >= {threshold_pct} * (x.size + y.size)")
+
+    by_centre = x.join(y, apart & may_link("least(x.shared, y.shared)") & may_link(in_centre)).select("x.a", F.col("y.a").alias("b"))
+    x, y = (m.withColumn("shingle", F.explode("extras")).drop("extras").alias(n) for m, n in ((members.where("NOT linked"), "x"), (members, "y")))
+    outside = "least(x.size - x.shared, y.size - y.shared)"
+    by_extra = x.join(y, apart & F.expr("x.shingle = y.shingle") & may_link(f"{in_centre} + {outside}")).select("x.a", F.col("y.a").alias("b"))
     return by_centre.unionByName(by_extra).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
