@@ -4,7 +4,8 @@ Lines are parsed as in a fixed-depth log tree: by their number of words and
 their leading words. The words after those are cut into ``PARTS`` stretches, of
 which one may vary, and words with a digit count as a variable field anywhere.
 Each line so yields its own template and those with one stretch left
-open. A template found in many documents marks the lines that fit it.
+open. A template found in many documents marks the lines that fit it. Lines that are
+mostly numbers, such as the rows of a table, have none.
 """
 
 from __future__ import annotations
@@ -35,9 +36,11 @@ def line_templates(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (text[1:] != text[:-1])])) if len(line) else line
     counts = np.diff(np.append(begins, len(line)))
     digits = np.concatenate([[0], np.cumsum((words.data >= 48) & (words.data <= 57))])
-    fields = np.where(digits[words.ends] > digits[words.starts], _FIELD, words.hashes)
+    varies = digits[words.ends] > digits[words.starts]
+    fields = np.where(varies, _FIELD, words.hashes)
 
-    long_enough = counts >= MIN_WORDS
+    n_varying = np.diff(np.concatenate([[0], np.cumsum(varies)])[np.append(begins, len(line))])
+    long_enough = (counts >= MIN_WORDS) & (2 * n_varying <= counts)
     begins, counts = begins[long_enough], counts[long_enough]
     edges = [begins + np.minimum(LEADING, counts) + np.maximum(counts - LEADING, 0) * part // PARTS for part in range(PARTS + 1)]
     head = mix(span_hashes(fields, begins, edges[0]) + counts.astype(np.uint64))
