@@ -42,7 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
     spark = SparkSession.builder.appName(f"crashlens {args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    job = getattr(jobs, args.job)
+    # Jobs that can signal failed assertions do so here, so that the exit code tells.
+    strict = {"raise_on_error": True} if "raise_on_error" in inspect.signature(job).parameters else {}
+    result = job(spark, args.data_dir, **strict)
     if args.explain:
         result.explain("formatted")
     elif args.output:

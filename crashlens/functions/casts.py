@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 # The accepted timestamp shape: a date, optionally followed by 'T' or a space
 # and hh:mm, then optionally :ss and a fraction of up to microseconds.
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
+
+# Numeric text, or nan. Spark's own cast would also read Java literals such as 30d or 0x1p3.
+NUMBER_PATTERN = r"(?i)^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan)\s*\z"
 
 
 def _strict(raw: Column, parsed: Column, what: str) -> Column:
@@ -41,5 +44,5 @@ def to_decimal(raw: Column, strict: bool = False) -> Column:
 
 def to_double(raw: Column, strict: bool = False) -> Column:
     """Double value of numeric text; 'nan' gives NaN, other or empty text NULL."""
-    parsed = raw.try_cast("double")
+    parsed = F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
     return _strict(raw, parsed, "double") if strict else parsed

@@ -105,14 +105,16 @@ def drivers_per_crash(crashes: DataFrame, people: DataFrame) -> DataFrame:
     """Each crash row with the number of driver rows of its crash (0 when none).
 
     The driver count per key is computed first, so the hot key arrives at the
-    join as a single row; crash rows are the side whose hot keys are split.
+    join as a single row; crash rows are the side whose hot keys are split, by
+    a hash of the whole row.
     """
+    rows = crashes.select(KEY, F.xxhash64(*crashes.columns).alias("_row"))
     counts = (
         people.where(is_driver(F.col("person_type")) & F.col(KEY).isNotNull())
         .groupBy(KEY).agg(F.count(F.lit(1)).alias("drivers"))
     )
     return (
-        skew_safe_join(crashes.select(KEY), counts, KEY, "left")
+        skew_safe_join(rows, counts, KEY, "left")
         .select(KEY, F.coalesce(F.col("drivers"), F.lit(0)).cast("bigint").alias("drivers"))
     )
 

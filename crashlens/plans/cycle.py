@@ -84,5 +84,8 @@ def run_day(spark: SparkSession, feed: DataFrame, datasets: dict[str, Dataset],
     views = reports.publish_report_views(spark, staged_tables["stg_crashes"], staged_tables["stg_people"],
                                          prefix=unique_name("day") + "_")
     for view in views:
-        summary.append(("report", view.split("_", 2)[-1], spark.table(view).count(), "done"))
+        name = view.split("_", 2)[-1]
+        path = f"{lake.archive_root}/_reports/{run_date}/{name}"
+        spark.table(view).write.mode("overwrite").parquet(path)
+        summary.append(("report", name, spark.read.parquet(path).count(), "done"))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

@@ -85,21 +85,6 @@ def extract_records(feed: DataFrame, dataset: Dataset, run_mode: str | None,
     return out
 
 
-def spread_small_input(spark: SparkSession, pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Spread the records of a small page table over the cores before the archive write.
-
-    A page table scanned in fewer partitions than there are cores holds at
-    most cores x split-size bytes, so moving its records by run is cheap, and
-    the day partitions are then written by many tasks instead of one. A larger
-    table is already spread by its scan and is written as it is read. Counting
-    the scan's partitions lists files only; it runs no job.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores, "run_mode", "run_date")
-
-
 @dataclass
 class IngestResult:
     archive_path: str
@@ -114,7 +99,9 @@ def read_archive(spark: SparkSession, archive_path: str, columns: list[str],
 
     Filters on run_mode and the date parts prune the archive's partitions.
     """
-    arc = spark.read.parquet(archive_path)
+    fields = [f"`{c}` {'map<string,string>' if c == 'extra_fields' else 'string'}" for c in columns]
+    parts = ["run_mode string", *(f"ingest_{p} int" for p in ("year", "month", "day"))]
+    arc = spark.read.schema(", ".join(fields + parts)).parquet(archive_path)
     if run_mode is not None:
         arc = arc.where(F.col("run_mode") == run_mode)
     run_date = F.make_date("ingest_year", "ingest_month", "ingest_day")
@@ -147,9 +134,13 @@ def ingest_run(spark: SparkSession, feed: DataFrame, dataset: Dataset, run_mode:
     batch = extract_records(feed, dataset, run_mode, run_dates, with_extras=True,
                             broadcast_limit=broadcast_limit, flags=flags)
     archive_path = f"{archive_root}/{dataset.archive_prefix}"
-    write_dated_archive(spread_small_input(spark, pages, batch), archive_path)
-
-    written = read_archive(spark, archive_path, declared, run_mode, run_dates)
-    append_to_table(written.select(*declared), raw_table, raw_path)
+    # Large runs are split over several tasks, small ones share a task.
+    write_dated_archive(batch.hint("rebalance", "run_mode", "run_date"), archive_path)
+
+    # Only the runs of this call are appended: the archive may hold earlier ones. One date per run.
+    dates = [r.run_date for r in pages.select("run_date").distinct().collect()]
+    if dates:
+        written = read_archive(spark, archive_path, declared, run_mode, dates)
+        append_to_table(written.select(*declared), raw_table, raw_path)
     flags.unpersist()
     return IngestResult(archive_path, raw_table, raw_path, quarantine_path)

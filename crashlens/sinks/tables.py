@@ -45,18 +45,18 @@ def write_dated_archive(df: DataFrame, path: str, run_date: str = "run_date",
 def write_year_partitioned(df: DataFrame, path: str, partition: str = "crash_year") -> None:
     """Write a whole table partitioned by year, replacing previous contents.
 
-    NULL years get their own partition. Rows are not repartitioned by year,
-    which would leave one task per year; each task writes its slice of every
-    year instead.
+    NULL years get their own partition. Rows are rebalanced by year: large years
+    are split over several tasks and small ones share a task, so the number of files
+    follows the size of the data.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(partition).parquet(path))
 
 
 def overwrite_touched_partitions(df: DataFrame, path: str, partition: str = "crash_year") -> None:
     """Replace exactly the partitions that occur in ``df``; other partitions stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(partition).parquet(path))
 

@@ -12,8 +12,8 @@ Options:
   ``offset``, ``order`` and ``where`` (URL-encoded).
 - ``dataset_key``, ``key_column`` (page order), ``run_mode``, ``run_date``
   ('YYYY-MM-DD').
-- ``total_rows``: rows to page through; one extra page past the end is
-  fetched, as the API signals the end with an empty page. Without it,
+- ``total_rows``: rows to fetch in parallel. The last page reads on until the API
+  signals the end with an empty page, so rows beyond the count arrive too. Without it,
   ``count_url_template`` (formatted like ``url_template``) is requested once
   on the driver and must answer ``[{"count": "<rows>"}]``.
 - ``page_limit`` (default 50000), ``since`` (a daily window: only records
@@ -39,13 +39,13 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = ("page_id bigint, dataset_key string, run_mode string, run_date date, page_offset bigint, "
                "page_limit int, fetched_at timestamp_ntz, http_status int, body string")
-# Attempts per page get consecutive ids: page_id = first_page_id + page_index * ATTEMPT_SLOTS + attempt.
+# Attempts per page get consecutive ids: page_id = first_page_id + page_index * slots + attempt, with more slots if more retries are asked for.
 ATTEMPT_SLOTS = 16
 
 
 class PageRange(InputPartition):
-    def __init__(self, index: int, offset: int, limit: int):
-        self.index, self.offset, self.limit = index, offset, limit
+    def __init__(self, index: int, offset: int, limit: int, last: bool = False):
+        self.index, self.offset, self.limit, self.last = index, offset, limit, last
 
 
 def fetch(url: str, timeout_s: float, token: str | None) -> tuple[int, str]:
@@ -88,7 +88,7 @@ class CrashApiReader(DataSourceReader):
 
     def partitions(self):
         pages = math.ceil(self.total / self.limit) + 1
-        return [PageRange(i, i * self.limit, self.limit) for i in range(pages)]
+        return [PageRange(i, i * self.limit, self.limit, i == pages - 1) for i in range(pages)]
 
     def _url(self, page: PageRange) -> str:
         o = self.options
@@ -97,10 +97,25 @@ class CrashApiReader(DataSourceReader):
             order=urllib.parse.quote(o.get("key_column", "")), where=urllib.parse.quote(self._where()))
 
     def read(self, page: PageRange):
+        """Fetches of the page; the last planned one reads on until the API has no more rows."""
+        while True:
+            body = "[]"
+            for fetched in self._attempts(page):
+                yield fetched
+                body = fetched[-1]
+            if not page.last:
+                return
+            if not _is_json_array(body):
+                raise RuntimeError(f"no usable answer at offset {page.offset}, so rows after it may be missing")
+            if not json.loads(body):
+                return
+            page = PageRange(page.index + 1, page.offset + page.limit, page.limit, True)
+
+    def _attempts(self, page: PageRange):
         o = self.options
         run_date = dt.date.fromisoformat(o["run_date"])
-        base = int(o.get("first_page_id", 0)) + page.index * ATTEMPT_SLOTS
-        retries = min(int(o.get("retries", 3)), ATTEMPT_SLOTS - 1)
+        base = int(o.get("first_page_id", 0)) + page.index * max(ATTEMPT_SLOTS, int(o.get("retries", 3)) + 1)
+        retries = int(o.get("retries", 3))
         for attempt in range(retries + 1):
             status, body = fetch(self._url(page), float(o.get("timeout_s", 60)), o.get("app_token"))
             fetched_at = dt.datetime.now().replace(microsecond=0)

@@ -72,3 +72,11 @@ def test_row_count_comes_from_the_count_endpoint(spark, scratch):
     assert pages.rdd.getNumPartitions() == 4
     got = sorted(r.crash_record_id for r in extract_records(pages, CRASH_DATASET, "bulk").collect())
     assert got == [f"c{i}" for i in range(1, 9)]
+
+
+def test_rows_beyond_the_count_are_read_too(spark, scratch):
+    serve_pages(scratch, CRASHES, 2)
+    register_api_source(spark)
+    pages = (spark.read.format("crash_api").option("url_template", f"file://{scratch}/{{dataset_key}}-{{offset}}.json")
+             .option("dataset_key", "k-crash").option("run_date", "2023-02-04").option("total_rows", "3").option("page_limit", "2").load())
+    assert extract_records(pages, CRASH_DATASET, "bulk").count() == len(CRASHES)

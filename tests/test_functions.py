@@ -4,6 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.functions import casts
 from crashlens.functions import (
     age_group, date_path, day_time, iso_millis_text, percentage, previous_day_cutoff,
     register_sql_functions, round_half_away, to_decimal, to_double, to_timestamp_ntz, yes_no_flag,
@@ -98,3 +99,11 @@ def test_sql_functions_stay_out_of_python(spark):
     register_sql_functions(spark)
     plan = spark.sql("SELECT age_group(CAST(id AS DOUBLE)) FROM range(3)")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_only_plain_numbers_and_whole_dates_parse(spark):
+    # Texts that Java or a lax pattern would accept; made up for the test.
+    df = spark.createDataFrame([("30d", "2024-01-02\n"), ("0x1p3", "2024-01-02"), ("inf", None), ("nan", None), (" -1.5e1 ", None)], "n string, t string")
+    rows = df.select(casts.to_double(F.col("n")).alias("n"), casts.to_timestamp_ntz(F.col("t")).alias("t")).collect()
+    assert [r.n for r in rows[:3]] == [None] * 3 and rows[3].n != rows[3].n and rows[4].n == -15
+    assert rows[0].t is None and rows[1].t is not None
