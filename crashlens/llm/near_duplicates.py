@@ -119,8 +119,8 @@ def _alike(threshold_pct: int):
 def _compare(threshold_pct: int):
     """Compare the full sets (``x``, ``y``) of each pair.
 
-    ``common`` counts the shared shingles by their first six bits: what ``a`` and a third document
-    both share with ``b`` is at most the sum of the smaller counts.
+    ``counts`` has the number of shingles of ``a`` by their first six bits, first of those shared with ``b``,
+    then of the others: what ``a`` and a third document have in common is at most the sum of the smaller counts.
     ``extras`` are shingles that only ``a`` has, in order. Documents linked with ``a`` that share with it
     more than ``b`` does share one of the first fifth (at a threshold of 80) of their shingles outside ``b``, so
     no more are kept.
@@ -128,19 +128,19 @@ def _compare(threshold_pct: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared, sizes, others, extras, common = [], [], [], [], []
+            shared, sizes, others, extras, counts = [], [], [], [], []
             for x, y in zip(batch["x"], batch["y"], strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 in_both = np.isin(x, y, assume_unique=True)
                 only = x[~in_both]
-                common.append(np.bincount((x[in_both] >> np.uint64(58)).astype(np.int64), minlength=64))
+                counts.append(np.bincount((x >> np.uint64(58)).astype(np.int64) + 64 * ~in_both, minlength=128))
                 shared.append(len(x) - len(only))
                 sizes.append(len(x))
                 others.append(len(y))
                 least = max(1, -(-threshold_pct * len(x) // 100) - shared[-1])
                 extras.append(only[: max(0, len(only) - least + 1)].view(np.int64))
-            columns = [batch["a"], batch["b"], *(pa.array(v, pa.int64()) for v in (sizes, others, shared)), pa.array(common, pa.list_(pa.int32())), pa.array(extras, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "size", "size_b", "shared", "common", "extras"])
+            columns = [batch["a"], batch["b"], *(pa.array(v, pa.int64()) for v in (sizes, others, shared)), pa.array(counts, pa.list_(pa.int32())), pa.array(extras, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "size", "size_b", "shared", "counts", "extras"])
 
     return run
 
@@ -156,25 +156,31 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int, threshold_pct: int)
     """Full comparison of pairs ``a``, ``b``, and whether they are ``linked``."""
     wanted = KeyFilter.of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
     sets = docs.mapInArrow(_sets(width, wanted), "doc_id long, shingles binary")
-    compared = _beside(pairs, sets, "shingles").mapInArrow(_compare(threshold_pct), "a long, b long, size long, size_b long, shared long, common array<int>, extras array<long>")
+    compared = _beside(pairs, sets, "shingles").mapInArrow(_compare(threshold_pct), "a long, b long, size long, size_b long, shared long, counts array<int>, extras array<long>")
     return stored(compared.withColumn("linked", F.expr(f"100 * shared >= {threshold_pct} * (size + size_b - shared)")), "compared-pairs")
 
 
 def _unsettled(compared: DataFrame, groups: DataFrame, threshold_pct: int) -> DataFrame:
-    """Pairs of one centre's members that lie in different components and may yet be linked."""
+    """Pairs of one centre's members that lie in different components and may yet be linked.
+
+    Two members that only share shingles of their centre are found by the centre. Others meet at a shingle
+    outside it; at the first one that they share, ``left`` bounds how many more can follow.
+    """
     groups = groups.select(F.col("node").alias("a"), "component")
-    members = compared.join(groups, "a", "left").select("a", F.col("b").alias("centre"), "size", "shared", "common", "extras", "linked", F.coalesce("component", "a").alias("component"))
+    members = compared.join(groups, "a", "left").select("a", F.col("b").alias("centre"), "size", "shared", "counts", "extras", "linked", F.coalesce("component", "a").alias("component"))
     x, y = members.where("NOT linked").alias("x"), members.alias("y")
     apart = F.expr("x.centre = y.centre AND x.component <> y.component")
-    in_centre = "aggregate(zip_with(x.common, y.common, (p, q) -> least(p, q)), 0, (total, n) -> total + n)"
+    in_both = "aggregate(zip_with({0}, {1}, (p, q) -> least(p, q)), 0, (total, n) -> total + n)"
+    in_centre = in_both.format("slice(x.counts, 1, 64)", "slice(y.counts, 1, 64)")
 
     def may_link(most_shared: str) -> Column:
         return F.expr(f"{100 + threshold_pct} * ({most_shared}) >= {threshold_pct} * (x.size + y.size)")
 
     by_centre = x.join(y, apart & may_link("least(x.shared, y.shared)") & may_link(in_centre)).select("x.a", F.col("y.a").alias("b"))
-    x, y = (m.withColumn("shingle", F.explode("extras")).drop("extras").alias(n) for m, n in ((members.where("NOT linked"), "x"), (members, "y")))
-    outside = "least(x.size - x.shared, y.size - y.shared)"
-    by_extra = x.join(y, apart & F.expr("x.shingle = y.shingle") & may_link(f"{in_centre} + {outside}")).select("x.a", F.col("y.a").alias("b"))
+    at_extras = members.select("*", F.posexplode("extras").alias("at", "shingle")).withColumn("left", F.expr("size - shared - at")).drop("extras", "at")
+    x, y = at_extras.where("NOT linked").alias("x"), at_extras.alias("y")
+    reach = may_link("least(x.shared, y.shared) + least(x.left, y.left)") & may_link(in_both.format("x.counts", "y.counts")) & may_link(f"{in_centre} + least(x.left, y.left)")
+    by_extra = x.join(y, apart & F.expr("x.shingle = y.shingle") & reach).select("x.a", F.col("y.a").alias("b"))
     return by_centre.unionByName(by_extra).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
