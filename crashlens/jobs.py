@@ -537,6 +537,14 @@ def rebuild_stg_people(spark, data_dir):
     return _rebuild(spark, staged_people(spark, data_dir), "person_id", "stg_people")
 
 
+def accepted_values_by_column(spark, data_dir):
+    """Staged values outside the list accepted for their column, per model and column, with their row counts."""
+    staged = {"stg_crashes": staged_crashes(spark, data_dir), "stg_people": staged_people(spark, data_dir)}
+    found = [quality.unaccepted_values_by_column(staged[model], accepted).select(F.lit(model).alias("model"), "*")
+             for model, accepted in quality.ACCEPTED_VALUES.items()]
+    return relational.union_by_name(*found)
+
+
 def staging_test_run(spark, data_dir, raise_on_error: bool = False):
     """The five staging assertions over freshly rebuilt staged tables, one row each.
 

@@ -38,12 +38,38 @@ def unaccepted_values(df: DataFrame, column: str, accepted: list[str]) -> DataFr
     )
 
 
+#: Accepted values of staged columns, by model and column.
+ACCEPTED_VALUES = {
+    "stg_crashes": {
+        "day_time": DAY_TIME_LABELS,
+        "hit_and_run_i": ["Y", "N"],
+        "dooring_i": ["Y", "N"],
+    },
+    "stg_people": {
+        "sex": ["M", "F", "X"],
+        "person_type": ["DRIVER", "PASSENGER", "PEDESTRIAN", "BICYCLE", "NON-MOTOR VEHICLE", "NON-CONTACT VEHICLE"],
+    },
+}
+
+
+def unaccepted_values_by_column(df: DataFrame, accepted: dict[str, list[str]]) -> DataFrame:
+    """Distinct non-NULL values outside their column's accepted list, with their row count n.
+
+    All columns are checked in one pass; rows whose values are all accepted are not shuffled.
+    """
+    outside = [F.when(~F.col(c).isin(list(values)), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+               for c, values in accepted.items()]
+    found = df.select(F.explode(F.array_compact(F.array(*outside))).alias("found"))
+    return found.groupBy("found.column_name", "found.value").agg(F.count(F.lit(1)).alias("n"))
+
+
 @dataclass(frozen=True)
 class Assertion:
     model: str
     column_name: str
     test: str
     severity: str = "error"
+    accepted: tuple[str, ...] = ()
 
     def failures(self, df: DataFrame) -> int:
         if self.test == "not_null":
@@ -51,13 +77,13 @@ class Assertion:
         if self.test == "unique":
             return duplicate_keys(df, self.column_name).count()
         if self.test == "accepted_values":
-            return unaccepted_values(df, self.column_name, DAY_TIME_LABELS).count()
+            return unaccepted_values(df, self.column_name, list(self.accepted)).count()
         raise ValueError(f"unknown assertion {self.test}")
 
 
 # The assertions declared on the staged tables.
 STAGING_ASSERTIONS = [
-    Assertion("stg_crashes", "day_time", "accepted_values", "warn"),
+    Assertion("stg_crashes", "day_time", "accepted_values", "warn", tuple(DAY_TIME_LABELS)),
     Assertion("stg_crashes", "crash_record_id", "not_null"),
     Assertion("stg_crashes", "crash_record_id", "unique"),
     Assertion("stg_people", "person_id", "not_null"),

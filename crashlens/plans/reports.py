@@ -145,10 +145,19 @@ def all_reports(crashes: DataFrame, people: DataFrame) -> dict[str, DataFrame]:
 
 def publish_report_views(spark: SparkSession, crashes: DataFrame, people: DataFrame,
                          prefix: str = "") -> list[str]:
-    """Publish the six reports as temporary views, recomputed from the staged tables on each read."""
+    """Publish the six reports as temporary views, recomputed from the staged tables on each read.
+
+    Call ``refresh_views`` with the returned names after writing to the staged tables.
+    """
     names = []
     for name, report in all_reports(crashes, people).items():
         view = f"{prefix}{name}"
         report.createOrReplaceTempView(view)
         names.append(view)
     return names
+
+
+def refresh_views(spark: SparkSession, views: list[str]) -> None:
+    """List the files under published views anew, after an append to their tables or a rebuild."""
+    for view in views:
+        spark.catalog.refreshTable(view)

@@ -54,3 +54,9 @@ def test_staging_test_run_reports_then_signals(spark):
     if failed:
         with pytest.raises(quality.AssertionsFailed):
             jobs.staging_test_run(spark, data_dir("odd"), raise_on_error=True)
+
+
+def test_each_column_has_its_own_accepted_values(spark):
+    df = spark.createDataFrame([("Y", "m"), ("Y", "M"), (None, "m"), ("", None), ("M", "Y")], "flag string, sex string")
+    got = quality.unaccepted_values_by_column(df, {"flag": ["Y", "N"], "sex": ["M", "F"]}).collect()
+    assert {tuple(r) for r in got} == {("flag", "", 1), ("flag", "M", 1), ("sex", "m", 2), ("sex", "Y", 1)}

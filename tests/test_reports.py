@@ -88,3 +88,25 @@ def test_repeated_rows_multiply_pairs(spark):
     got = dict((r[0], r[1:]) for r in rows(reports.cause_by_driver_age(crashes, people)))
     # c1 twice and p1 twice: (p1, c1) counts 4 times, (p2, c1) twice, c2's two drivers once.
     assert got["WEATHER"][0] == pytest.approx(4 / 8 * 100)
+
+
+def test_views_follow_appends_and_rebuilds(spark, scratch):
+    path = f"{scratch}/crashes"
+
+    def write(causes, mode):
+        rows = [(c, 1.0, 2.0) for c in causes]
+        columns = "prim_contributory_cause string, injuries_incapacitating double, injuries_total double"
+        spark.createDataFrame(rows, columns).write.mode(mode).parquet(path)
+
+    def causes():
+        return {r[0] for r in spark.table("followed").collect()}
+
+    write(["ICE"], "overwrite")
+    reports.severity_by_cause(spark.read.parquet(path)).createOrReplaceTempView("followed")
+    assert causes() == {"ICE"}
+    write(["SPEED"], "append")
+    reports.refresh_views(spark, ["followed"])
+    assert causes() == {"ICE", "SPEED"}
+    write(["ANIMAL"], "overwrite")
+    reports.refresh_views(spark, ["followed"])
+    assert causes() == {"ANIMAL"}
