@@ -9,6 +9,8 @@ folder in the session's checkpoint dir and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +22,20 @@ from crashlens.functions.labels import DAY_TIME_LABELS
 from crashlens.operators import audits, filters, quality, relational, staging
 from crashlens.operators.dedupe import newest_per_key
 from crashlens.operators.staging import drop_fields, stage_crashes, stage_people, with_crash_year
-from crashlens.plans import reports
+from crashlens.plans import hotspots, reports
 from crashlens.plans.cycle import Lake, bootstrap, run_day
 from crashlens.plans.ingest import extract_records, ingest_run, read_archive
 from crashlens.plans.refresh import rebuild_staged, replay_late_rows, replay_refresh
 from crashlens.schemas import (
     CRASH_RAW_COLUMNS, CRASH_STAGED_COLUMNS, PEOPLE_STAGED_COLUMNS, RAW_COLUMNS_BY_DATASET,
 )
-from crashlens.settings import max_value, unique_name, work_dir
+from crashlens.settings import cut_lineage, max_value, unique_name, work_dir
 from crashlens.sinks.tables import (
     append_to_table, overwrite_touched_partitions, write_dated_archive, write_year_partitioned,
 )
 from crashlens.sources.pages import counted_fetches, page_records, raw_rows_after
 from crashlens.sources.pages import quarantine_bad_pages as quarantine
+from crashlens.sources.recorded import landed_fetches, page_requests, unfinished_extracts
 from crashlens.sources.tables import TableSource
 from crashlens.streaming import (
     StreamPaths, start_daily_counts, start_dedupe_by_key, start_drivers_by_sex, start_ingest,
@@ -323,6 +326,11 @@ def severity_by_cause_for_year(spark, data_dir, year: int = 2025):
     return reports.severity_by_cause_for_year(spark.read.parquet(path), year)
 
 
+def crash_hotspots(spark, data_dir):
+    """Crashes and severe crashes per grid cell of the city, with the crashes around, busiest first."""
+    return hotspots.crash_hotspots(_src(spark, data_dir).read("crashes_data"))
+
+
 def publish_report_views(spark, data_dir):
     """Publish the six reports as views; returns each view's name and current row count."""
     names = reports.publish_report_views(spark, staged_crashes(spark, data_dir), staged_people(spark, data_dir))
@@ -392,6 +400,15 @@ def source_table_scan(spark, data_dir):
     return _src(spark, data_dir).raw("crashes")
 
 
+def live_page_fetch(spark, data_dir):
+    """Every fetch of the full extracts, paged until the API has no more rows; warns of extracts that end early."""
+    responses = _src(spark, data_dir).read("api_responses")
+    requests = cut_lineage(page_requests(responses))
+    for extract in unfinished_extracts(requests).toLocalIterator():
+        logging.getLogger(__name__).warning("extract ended without an empty page: %s", extract.asDict())
+    return landed_fetches(responses, requests)
+
+
 def source_daily_window(spark, data_dir):
     """Raw crash rows after the start of the day before the run date.
 

@@ -107,3 +107,12 @@ def test_only_plain_numbers_and_whole_dates_parse(spark):
     rows = df.select(casts.to_double(F.col("n")).alias("n"), casts.to_timestamp_ntz(F.col("t")).alias("t")).collect()
     assert [r.n for r in rows[:3]] == [None] * 3 and rows[3].n != rows[3].n and rows[4].n == -15
     assert rows[0].t is None and rows[1].t is not None
+
+
+def test_grid_cells_are_exact(spark):
+    from crashlens.plans.hotspots import grid_cell
+
+    texts = {"41.87": 4187, "-87.62": -8762, "-90.005": -9001, "-0.001": -1, "+3": 300, "-3.10": -310, "0.29": 29,
+             "-5.5": -550, "41.": None, "1e2": None, " 4": None, "4\n": None, "": None, None: None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.cell for r in df.select("t", grid_cell(df.t).alias("cell")).collect()} == texts

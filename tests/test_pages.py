@@ -82,3 +82,17 @@ def test_dropping_an_absent_field_returns_rows_unchanged(spark):
     people = raw_people(spark)
     out = drop_fields(people, [":@computed_region_rpca_8um6"])
     assert out.columns == people.columns and out.count() == people.count()
+
+
+def test_extract_repeats_requests_and_ends_at_an_empty_page(spark):
+    from crashlens.sources.recorded import landed_fetches, page_requests, unfinished_extracts
+
+    # Made-up answers: (response_id, dataset, offset, status, body), two records a page.
+    answers = [(1, "a", 0, 503, ""), (2, "a", 0, 200, '[{"x"'), (3, "a", 0, 200, "[{}]"), (4, "a", 0, 200, "[{}, {}]"),
+               (5, "a", 2, 200, "[]"), (6, "a", 4, 200, "[{}]"), (7, "b", 0, 200, "[{}]"), (8, "b", 2, 503, ""), (9, "b", 4, 200, "[]"),
+               (10, "c", 2, 200, "[]")]
+    responses = spark.createDataFrame(answers, "response_id long, dataset_key string, page_offset long, http_status int, body string").selectExpr(
+        "*", "2 AS page_limit", "date'2025-07-01' AS run_date", "timestamp_ntz'2025-07-01 01:00:00' AS fetched_at")
+    requests = page_requests(responses)
+    assert sorted(r.page_id for r in landed_fetches(responses, requests).collect()) == [1, 2, 3, 5, 7, 8]
+    assert sorted((r.dataset_key, r.pages) for r in unfinished_extracts(requests).collect()) == [("b", 1), ("c", 0)]

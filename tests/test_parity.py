@@ -10,14 +10,14 @@ from crashlens.testing import multiset_diff, normalize_rows
 
 ORDERED = {
     "severity_by_cause", "severity_by_cause_for_year", "cause_by_driver_sex", "drivers_by_sex",
-    "daytime_share_by_month", "weather_influence", "busiest_crashes_top10", "weather_influence_by_day",
+    "daytime_share_by_month", "weather_influence", "busiest_crashes_top10", "weather_influence_by_day", "crash_hotspots",
 }
 SORT_KEYS = {"sort_ascending": [1, 0], "sort_descending": [1, 0]}
 
 
 def duck(scale: str):
     con = duckdb.connect()
-    for t in ["crashes_data", "people_data", "feed_pages", "datasets"]:
+    for t in ["crashes_data", "people_data", "feed_pages", "datasets", "api_responses"]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(scale)}/{t}.parquet')")
     return con
 
