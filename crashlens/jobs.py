@@ -22,7 +22,7 @@ from crashlens.functions.labels import DAY_TIME_LABELS
 from crashlens.operators import audits, filters, quality, relational, staging
 from crashlens.operators.dedupe import newest_per_key
 from crashlens.operators.staging import drop_fields, stage_crashes, stage_people, with_crash_year
-from crashlens.plans import hotspots, reports
+from crashlens.plans import extract_changes, hotspots, reports
 from crashlens.plans.cycle import Lake, bootstrap, run_day
 from crashlens.plans.ingest import extract_records, ingest_run, read_archive
 from crashlens.plans.refresh import rebuild_staged, replay_late_rows, replay_refresh
@@ -409,6 +409,12 @@ def live_page_fetch(spark, data_dir):
     return landed_fetches(responses, requests)
 
 
+def full_extract_changes(spark, data_dir):
+    """Records added, changed or removed between the full extracts of consecutive nights."""
+    src = _src(spark, data_dir)
+    return extract_changes.full_extract_changes(src.read("api_responses"), src.read("datasets"))
+
+
 def source_daily_window(spark, data_dir):
     """Raw crash rows after the start of the day before the run date.
 
