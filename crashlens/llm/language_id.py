@@ -121,8 +121,13 @@ def identify_languages(docs: DataFrame, training: Column | None = None, **sizes:
 
 
 def keep_identified(docs: DataFrame, **sizes: int) -> DataFrame:
-    """The documents whose language can be told, with all their columns."""
+    """The documents whose language can be told, with all their columns.
+
+    When nothing can be learned, all texts with a letter stay.
+    """
     model = LanguageModel.fit(docs, **sizes)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), "text")
     schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     return rows.mapInArrow(model.predict, schema).where(F.col("lang_pred") != UNKNOWN).select("row.*")

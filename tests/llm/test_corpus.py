@@ -143,6 +143,11 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_unlabelled_texts_are_kept(spark):
+    docs = documents(spark, ["some words", "é", None, "", "123 !"])
+    assert {r.doc_id for r in keep_identified(docs).collect()} == {0, 1}
+
+
 def test_grades_order_unseen_texts(spark):
     rng = random.Random(5)
     marks = ["awful", "weak", None]
