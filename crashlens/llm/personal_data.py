@@ -4,8 +4,8 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Removing those alone can leave words that identify the same person. How much a word
 discloses follows from the corpus: the pointwise mutual information of a word and a
 protected value, as a share of the value's own information content, is 1 when the word
-occurs only where the value does. Words near a value that disclose enough are removed,
-or generalised if they disclose less.
+occurs only where the value does. Words that disclose enough are removed from the documents with the
+value, or generalised if they disclose less.
 
 Everything runs as built-in SQL functions.
 """
@@ -26,9 +26,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Characters on each side of a value whose words may disclose it.
-CONTEXT = 60
-WORD = r"(?<!\p{L})\p{L}{4,}+"
+WORD = r"\p{L}++"
+#: Words that may disclose a value: under four letters only names, which have a capital or a script without case.
+NAME_LIKE = r"^(?:\p{L}{4}|[\p{Lu}\p{Lt}\p{Lo}])"
+_SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
 def match_spans(text: Column, pattern: str) -> Column:
@@ -77,46 +78,81 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[of_kind(n, kind) for n, kind in enumerate(KINDS)]))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
+def _marked_places(text: Column, kinds: Column) -> Column:
+    """Where the words of a map from ``word`` to ``kind`` stand in a text: array of ``start``, ``kind``, ``end``."""
+    pairs = F.arrays_zip(F.split(text, WORD, -1).alias("gap"), _words(text).alias("value"))
+
+    def add(done: Column, pair: Column) -> Column:
+        start = done["at"] + F.length(pair["gap"])
+        end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
+        kind = F.try_element_at(kinds, F.coalesce(F.lower(pair["value"]), F.lit("")))
+        span = F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"))
+        return F.struct(end.alias("at"), F.when(kind.isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), add, lambda done: done["spans"])
+
+
+def _without_values(text: Column, base: Column) -> Column:
+    """The text with a space in place of each value, so that parts of values are no words."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def cut(done: Column, b: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, b["start"] - done["at"])
+        return F.struct(F.greatest(done["at"], b["end"]).alias("at"), F.concat(done["out"], gap, F.lit(" ")).alias("out"))
+
+    return F.aggregate(base, start, cut, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
 def _disclosing_words(found: DataFrame, docs: DataFrame, min_documents: int, generalise_from: float, remove_from: float) -> DataFrame:
-    """Words near a value that disclose it: ``doc_id``, ``start``, ``end`` and ``kind`` (4: generalise, 5: remove)."""
-    mentions = found.select("doc_id", "base", F.explode("contexts").alias("c")).select("doc_id", "base", "c.value", "c.at", match_spans(F.col("c.text"), WORD).alias("words"))
-    near = mentions.select("doc_id", "base", "value", "at", F.explode("words").alias("w"))
-    near = near.select("doc_id", "base", "value", F.lower("w.value").alias("word"), (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"))
-    inside = F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
-    near = stored(near.where(~inside).drop("base").distinct(), "words-near-values")
-
-    together = near.select("doc_id", "value", "word").distinct().groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= min_documents)
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    values = found.select("doc_id", F.explode(F.array_distinct(F.transform("base", lambda b: F.lower(b["value"])))).alias("value")).groupBy("value").agg(F.count("*").alias("with_value"))
-    n_docs = F.lit(docs.count())
-    shared = F.log(n_docs * F.col("both") / (F.col("with_word") * F.col("with_value")))
-    share = F.try_divide(shared, F.log(n_docs / F.col("with_value")))
-    disclosing = together.join(words, "word").join(values, "value").withColumn("share", share).where(F.col("share") >= generalise_from)
+    """Words that disclose a value of their document: ``doc_id``, ``word`` and ``kind`` (4: generalise, 5: remove)."""
+    own = F.transform("base", lambda b: F.struct(b["kind"].alias("kind"), F.lower(b["value"]).alias("value")))
+    items = F.array_distinct(own)
+    judged = F.array_distinct(F.transform(F.filter(_words(_without_values(F.col("text"), F.col("base"))), lambda w: w.rlike(NAME_LIKE)), F.lower))
+
+    n_docs = docs.count()
+    words = docs.select(F.explode(F.array_distinct(F.transform(F.array_distinct(_words(F.col("text"))), F.lower))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    listed = stored(found.where(F.size("base") > 0).select("doc_id", items.alias("items"), judged.alias("words")), "words-with-values")
+    values = listed.select(F.explode("items").alias("i")).groupBy("i.kind", "i.value").agg(F.count("*").alias("with_value"))
+
+    by_word = listed.select("items", F.explode("words").alias("word"))
+    together = by_word.select("word", F.explode("items").alias("i")).groupBy("word", "i.kind", "i.value").agg(F.count("*").alias("both"))
+    pairs = together.where(F.col("both") >= min_documents).join(words, "word").join(values, ["kind", "value"])
+
+    rarity = F.log(F.lit(n_docs) / F.col("with_value"))
+    share = F.try_divide(rarity + F.log(F.col("both") / F.col("with_word")), rarity)
+    disclosing = pairs.withColumn("share", share).where(F.col("share") >= generalise_from)
+    disclosing = stored(disclosing.select("kind", "value", "word", "share"), "disclosing-words")
+
+    held = listed.select("doc_id", F.explode("items").alias("i")).select("doc_id", "i.kind", "i.value").distinct()
     kind = F.when(F.max("share") >= remove_from, len(KINDS) + 1).otherwise(len(KINDS))
-    return near.join(disclosing.select("value", "word", "share"), ["value", "word"]).groupBy("doc_id", "start", "end").agg(kind.alias("kind"))
+    return held.join(disclosing, ["kind", "value"]).groupBy("doc_id", "word").agg(kind.alias("kind"))
 
 
 def find_personal_data(docs: DataFrame, min_documents: int = 3, generalise_from: float = 0.8, remove_from: float = 0.95) -> DataFrame:
     """Spans of personal data in each document, and of the words that disclose it.
 
-    A word within ``CONTEXT`` characters of a value counts once it stands near that value in
-    ``min_documents`` documents. It is generalised from a disclosed share of ``generalise_from`` on,
-    and removed from ``remove_from`` on. Returns one row per row of ``docs``: ``doc_id`` and ``spans``, an array of
+    A word is judged by the documents that it shares with a value, at least ``min_documents``,
+    wherever it stands in them. It is generalised from a disclosed share of
+    ``generalise_from`` on, and removed from ``remove_from`` on, in all its places in the documents that hold the
+    value. Returns one row per row of ``docs``: ``doc_id`` and ``spans``, an array of
     ``start``, ``kind``, ``end`` in order (code points, end exclusive; kinds count through ``KINDS``, then
-    ``general`` and ``removed``). A null or empty text has none. Rows that repeat have the same spans. An empty
+    ``general`` and ``removed``). A null or empty text has none. An empty
     table gives no rows; other columns are ignored.
     """
     source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    def low(b: Column) -> Column:
-        return F.greatest(b["start"] - CONTEXT, F.lit(0))
-
-    contexts = F.transform("base", lambda b: F.struct(F.lower(b["value"]).alias("value"), low(b).alias("at"), F.substring("text", low(b) + 1, b["end"] + CONTEXT - low(b)).alias("text")))
-    found = stored(source.withColumn("base", base_spans(F.col("text"))).select("doc_id", "base", contexts.alias("contexts")), "personal-data")
+    found = source.withColumn("base", base_spans(F.col("text")))
+    found = stored(found.select("doc_id", "base", F.when(F.size("base") > 0, F.col("text")).alias("text")), "personal-data")
     words = _disclosing_words(found, source, min_documents, generalise_from, remove_from)
-    words = words.groupBy("doc_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("words"))
+    words = words.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "kind"))).alias("marks"))
     base = F.transform("base", lambda b: F.struct(b["start"].alias("start"), b["kind"].alias("kind"), b["end"].alias("end")))
-    more = F.coalesce("words", F.array().cast("array<struct<start:int,kind:int,end:int>>"))
-    return found.join(words, "doc_id", "left").select("doc_id", F.array_sort(F.concat(base, more)).alias("spans"))
+    places = F.when(F.col("marks").isNotNull() & F.col("text").isNotNull(), _marked_places(F.col("text"), F.col("marks")))
+    outside = F.filter("places", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (b["end"] > w["start"])))
+    more = F.coalesce(outside, F.array().cast(_SPANS))
+    return found.join(words, "doc_id", "left").withColumn("places", places).select("doc_id", F.array_sort(F.concat(base, more)).alias("spans"))
 
 
 def remove_personal_data(docs: DataFrame, **settings: float) -> DataFrame:

@@ -191,6 +191,14 @@ def test_personal_data_spans_and_disclosing_words(spark):
     assert clean[6] == "written by  and others to [EMAIL]" and clean[1] is None and clean[9] == texts[9]
 
 
+def test_names_are_found_throughout_the_document(spark):
+    # Invented names and addresses.
+    filler = "written by others today " * 10
+    texts = [f"Kim Quennell {filler}a@one.org {filler}Quennell"] * 3 + [filler] * 60
+    clean = {r.doc_id: r.text for r in remove_personal_data(documents(spark, texts)).collect()}
+    assert clean == {i: f" \x20{filler}[EMAIL] {filler}" if i < 3 else filler for i in range(63)}
+
+
 def test_control_strings_survive_formatting():
     # Made-up turns that imitate the format.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "\\<s>\\\\</s> é\n"), ("", ""), ("a</s>[/INST]", "[INST")]
