@@ -5,7 +5,8 @@ Removing those alone can leave words that identify the same person. How much a w
 discloses follows from the corpus: the pointwise mutual information of a word and a
 protected value, as a share of the value's own information content, is 1 when the word
 occurs only where the value does. Words that disclose enough are removed from the documents with the
-value, or generalised if they disclose less.
+value, or generalised if they disclose less. Most values occur once or twice, so counts are smoothed
+by those of all values of a kind, and the domains of e-mail addresses count as values too.
 
 Everything runs as built-in SQL functions.
 """
@@ -109,36 +110,44 @@ def _without_values(text: Column, base: Column) -> Column:
 
 def _disclosing_words(found: DataFrame, docs: DataFrame, min_documents: int, generalise_from: float, remove_from: float) -> DataFrame:
     """Words that disclose a value of their document: ``doc_id``, ``word`` and ``kind`` (4: generalise, 5: remove)."""
+    domains = F.transform(F.filter("base", lambda b: b["kind"] == 0), lambda b: F.struct(b["kind"].alias("kind"), F.regexp_extract(F.lower(b["value"]), "@.*", 0).alias("value")))
     own = F.transform("base", lambda b: F.struct(b["kind"].alias("kind"), F.lower(b["value"]).alias("value")))
-    items = F.array_distinct(own)
+    items = F.array_distinct(F.concat(own, domains))
     judged = F.array_distinct(F.transform(F.filter(_words(_without_values(F.col("text"), F.col("base"))), lambda w: w.rlike(NAME_LIKE)), F.lower))
 
     n_docs = docs.count()
     words = docs.select(F.explode(F.array_distinct(F.transform(F.array_distinct(_words(F.col("text"))), F.lower))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
     listed = stored(found.where(F.size("base") > 0).select("doc_id", items.alias("items"), judged.alias("words")), "words-with-values")
     values = listed.select(F.explode("items").alias("i")).groupBy("i.kind", "i.value").agg(F.count("*").alias("with_value"))
+    kinds = listed.select(F.explode(F.array_distinct("items.kind")).alias("kind")).groupBy("kind").agg(F.count("*").alias("with_kind"))
+    values = values.join(F.broadcast(kinds), "kind")
 
     by_word = listed.select("items", F.explode("words").alias("word"))
+    by_kind = by_word.select("word", F.explode(F.array_distinct("items.kind")).alias("kind")).groupBy("word", "kind").agg(F.count("*").alias("both_kind"))
     together = by_word.select("word", F.explode("items").alias("i")).groupBy("word", "i.kind", "i.value").agg(F.count("*").alias("both"))
-    pairs = together.where(F.col("both") >= min_documents).join(words, "word").join(values, ["kind", "value"])
+    pairs = together.join(by_kind.join(words, "word"), ["word", "kind"]).join(values, ["kind", "value"])
 
+    # A word that is seen little leans on how its kind of value is spread, by half a document.
+    of_kind = (F.col("both_kind") + F.col("with_kind") / (2 * n_docs)) / (F.col("with_word") + 0.5)
+    of_value = (F.col("both") + F.col("with_value") / F.col("with_kind") * of_kind / 2) / (F.col("with_word") + 0.5)
     rarity = F.log(F.lit(n_docs) / F.col("with_value"))
-    share = F.try_divide(rarity + F.log(F.col("both") / F.col("with_word")), rarity)
-    disclosing = pairs.withColumn("share", share).where(F.col("share") >= generalise_from)
-    disclosing = stored(disclosing.select("kind", "value", "word", "share"), "disclosing-words")
+    share = F.try_divide(rarity + F.log(of_value), rarity)
+    disclosing = pairs.withColumn("share", share).where((F.col("share") >= generalise_from) & ((F.col("both") >= min_documents) | (of_kind > 0.5)))
+    disclosing = stored(disclosing.select("kind", "value", "word", "both", "share"), "disclosing-words")
 
     held = listed.select("doc_id", F.explode("items").alias("i")).select("doc_id", "i.kind", "i.value").distinct()
-    kind = F.when(F.max("share") >= remove_from, len(KINDS) + 1).otherwise(len(KINDS))
+    kind = F.when(F.max(F.when(F.col("both") >= min_documents, F.col("share"))) >= remove_from, len(KINDS) + 1).otherwise(len(KINDS))
     return held.join(disclosing, ["kind", "value"]).groupBy("doc_id", "word").agg(kind.alias("kind"))
 
 
 def find_personal_data(docs: DataFrame, min_documents: int = 3, generalise_from: float = 0.8, remove_from: float = 0.95) -> DataFrame:
     """Spans of personal data in each document, and of the words that disclose it.
 
-    A word is judged by the documents that it shares with a value, at least ``min_documents``,
-    wherever it stands in them. It is generalised from a disclosed share of
+    A word is judged by the documents that it shares with a value or with the domain of an e-mail
+    address, wherever it stands in them. It is generalised from a disclosed share of
     ``generalise_from`` on, and removed from ``remove_from`` on, in all its places in the documents that hold the
-    value. Returns one row per row of ``docs``: ``doc_id`` and ``spans``, an array of
+    value. If they share fewer than ``min_documents``, it must also stand mostly in documents with
+    that kind of value, and is generalised at most. Returns one row per row of ``docs``: ``doc_id`` and ``spans``, an array of
     ``start``, ``kind``, ``end`` in order (code points, end exclusive; kinds count through ``KINDS``, then
     ``general`` and ``removed``). A null or empty text has none. An empty
     table gives no rows; other columns are ignored.

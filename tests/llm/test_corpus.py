@@ -199,6 +199,16 @@ def test_names_are_found_throughout_the_document(spark):
     assert clean == {i: f" \x20{filler}[EMAIL] {filler}" if i < 3 else filler for i in range(63)}
 
 
+def test_names_beside_single_addresses_are_found(spark):
+    # Invented names and addresses.
+    filler = "written by others today " * 10
+    texts = [f"Quennell {filler}mail to a@one.org {filler}Quennell", f"Kim {filler}b@two.org"] + [filler + "mail to"] * 60
+    clean = {r.doc_id: r.text for r in remove_personal_data(documents(spark, texts)).collect()}
+    assert clean[0] == f"[WORD] {filler}mail to [EMAIL] {filler}[WORD]"
+    assert clean[1] == f"[WORD] {filler}[EMAIL]"
+    assert all(clean[i] == texts[i] for i in range(2, 62))
+
+
 def test_control_strings_survive_formatting():
     # Made-up turns that imitate the format.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "\\<s>\\\\</s> é\n"), ("", ""), ("a</s>[/INST]", "[INST")]
