@@ -4,8 +4,8 @@ The CGK embedding reads a word sequence by a random walk: at each step it
 notes the current word, and a random bit that depends on the step and the word
 decides whether to move on. After an edit, the walks over two versions soon fall into
 step again, so few edits give a small Hamming distance. Sampling some of the noted words
-gives a key that edited versions often share. ``WALKS`` repeated walks, each started at every word of every
-item, leave many chances to share one.
+gives a key that edited versions often share. Walks are repeated, each started at every word of every
+item, until ``RECALL`` of the shortest items share a key with a copy that has as many edits as allowed.
 
 Keys are taken at every word of the documents. Those that a fixed-size filter
 of the item keys lets through mark a region, which joins the items on the
@@ -25,12 +25,14 @@ from crashlens.llm.key_filter import KeyFilter
 from crashlens.llm.tables import packed, stored
 from crashlens.llm.words import mix, word_blocks
 
-WALKS, STEPS, SAMPLED = 3, 16, 7
+MAX_WALKS, STEPS, SAMPLED = 32, 16, 7
+#: Share of edited items to be found, and made-up items that it is measured on.
+RECALL, TRIALS = 0.97, 1000
 #: Shorter items occur in ordinary prose by chance.
 MIN_ITEM_WORDS = 13
 _RNG = np.random.Generator(np.random.PCG64(11))
-_COINS = _RNG.integers(0, 2**63, (WALKS, STEPS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SAMPLES = [set(_RNG.choice(STEPS - 1, SAMPLED - 1, replace=False).tolist()) | {STEPS - 1} for _ in range(WALKS)]
+_COINS = _RNG.integers(0, 2**63, (MAX_WALKS, STEPS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SAMPLES = [set(_RNG.choice(STEPS - 1, SAMPLED - 1, replace=False).tolist()) | {STEPS - 1} for _ in range(MAX_WALKS)]
 
 
 def walk_keys(words: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,25 +49,51 @@ def walk_keys(words: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(keys), np.minimum(at, len(words))
 
 
-def _item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words in word_blocks(batch["text"], lower=True):
-            for item, begin, end in zip(batch["item_id"][words.rows].to_pylist(), words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
-                if end - begin >= MIN_ITEM_WORDS:
-                    hashes = words.hashes[begin:end]
-                    keys = [k[reached < len(hashes)] for k, reached in (walk_keys(hashes, w) for w in range(WALKS))]
-                    keys = np.unique(np.concatenate(keys)).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([item], pa.int64()), pa.array([hashes.tobytes()], pa.binary()), pa.array([keys], pa.list_(pa.int64()))],
-                        names=["item_id", "words", "keys"],
-                    )
+def walks_needed(max_edits_pct: int) -> int:
+    """Number of walks that find ``RECALL`` of the shortest items after ``max_edits_pct`` percent random edits."""
+    rng = np.random.Generator(np.random.PCG64(5))
+    items = rng.integers(0, 2**63, (TRIALS, MIN_ITEM_WORDS), dtype=np.uint64)
+    copies: list[int] = []
+    for item in items.tolist():
+        for _ in range(MIN_ITEM_WORDS * max_edits_pct // 100):
+            at, kind = int(rng.integers(len(item))), int(rng.integers(3))
+            item[at : at + (kind > 0)] = [] if kind == 1 else [int(rng.integers(2**63))]
+            if not item:
+                break
+        copies += [*item, *rng.integers(0, 2**63, STEPS).tolist()]
+    found, text = np.zeros(TRIALS, bool), np.array(copies, np.uint64)
+    item_of = np.arange(items.size) // MIN_ITEM_WORDS
+    for walk in range(MAX_WALKS):
+        keys, reached = walk_keys(items.ravel(), walk)
+        inside = reached < (item_of + 1) * MIN_ITEM_WORDS
+        found[item_of[inside & np.isin(keys, walk_keys(text, walk)[0])]] = True
+        if found.mean() >= RECALL:
+            return walk + 1
+    return MAX_WALKS
+
+
+def _item_keys(walks: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_blocks(batch["text"], lower=True):
+                for item, begin, end in zip(batch["item_id"][words.rows].to_pylist(), words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+                    if end - begin >= MIN_ITEM_WORDS:
+                        hashes = words.hashes[begin:end]
+                        keys = [k[reached < len(hashes)] for k, reached in (walk_keys(hashes, w) for w in range(walks))]
+                        keys = np.unique(np.concatenate(keys)).view(np.int64)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([item], pa.int64()), pa.array([hashes.tobytes()], pa.binary()), pa.array([keys], pa.list_(pa.int64()))],
+                            names=["item_id", "words", "keys"],
+                        )
+
+    return run
 
 
-def _regions(known: KeyFilter, margin: int):
+def _regions(known: KeyFilter, margin: int, walks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_blocks(batch["text"], lower=True):
-                keys = [walk_keys(words.hashes, w)[0] for w in range(WALKS)]
+                keys = [walk_keys(words.hashes, w)[0] for w in range(walks)]
                 hits = [np.flatnonzero(known.may_hold(k)) for k in keys]
                 at = np.concatenate(hits)
                 if not len(at):
@@ -130,11 +158,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits_pct: int =
     items under ``MIN_ITEM_WORDS`` words or rows without an id. Repeated rows give one match.
     Empty tables give no rows; other columns are ignored.
     """
-    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL").mapInArrow(_item_keys, "item_id long, words binary, keys array<long>")
+    walks = walks_needed(max_edits_pct)
+    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL").mapInArrow(_item_keys(walks), "item_id long, words binary, keys array<long>")
     items = stored(items, "benchmark-items")
     longest = items.agg(F.max(F.length("words"))).first()[0] or 0
     item_keys = items.select("item_id", F.explode("keys").alias("key"))
-    scan = _regions(KeyFilter.of(item_keys.select("key")), margin=longest // 8 * 5 // 4)
+    scan = _regions(KeyFilter.of(item_keys.select("key")), margin=longest // 8 * 5 // 4, walks=walks)
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     regions = stored(docs.mapInArrow(scan, "doc_id long, region_start long, region binary, keys array<long>"), "leak-regions")
     pairs = regions.select("doc_id", "region_start", F.explode("keys").alias("key")).join(item_keys, "key").select("doc_id", "region_start", "item_id").distinct()

@@ -118,6 +118,19 @@ def test_edited_benchmark_items_are_found(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).isEmpty()
 
 
+def test_short_items_with_many_edits_are_found(spark):
+    rng = random.Random(7)
+    items, texts = [prose(rng, 13) for _ in range(400)], []
+    for item in items:
+        copy = list(item)
+        for at in rng.sample(range(13), 3):
+            copy[at] = f"new{rng.random()}"
+        texts.append(" ".join(prose(rng, 20) + copy + prose(rng, 20)))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    # Every text holds its item with 3 edits, so a full alignment finds all 400.
+    assert sum(r.doc_id == r.item_id for r in benchmark_leaks(documents(spark, texts), benchmark).collect()) >= 380
+
+
 def test_template_lines_go_and_copies_stay(spark):
     rng = random.Random(3)
     footer = "Page {} of the printed edition by {} house press"
