@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.key_filter import KeyFilter
 from crashlens.llm.tables import packed, stored
-from crashlens.llm.words import mix, word_blocks
+from crashlens.llm.words import mix, span_hashes, word_blocks
 
 MAX_WALKS, STEPS, SAMPLED = 32, 16, 7
 #: Share of edited items to be found, and made-up items that it is measured on.
 RECALL, TRIALS = 0.97, 1000
-#: Shorter items occur in ordinary prose by chance.
+#: Shorter items count only without edits, as edited ones occur in ordinary prose by chance.
 MIN_ITEM_WORDS = 13
 _RNG = np.random.Generator(np.random.PCG64(11))
 _COINS = _RNG.integers(0, 2**63, (MAX_WALKS, STEPS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -72,14 +72,23 @@ def walks_needed(max_edits_pct: int) -> int:
     return MAX_WALKS
 
 
+def sequence_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """Key of each run of ``length`` words."""
+    starts = np.arange(max(0, len(words) - length + 1))
+    return mix(span_hashes(words, starts, starts + length) + np.uint64(length))
+
+
 def _item_keys(walks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_blocks(batch["text"], lower=True):
                 for item, begin, end in zip(batch["item_id"][words.rows].to_pylist(), words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
-                    if end - begin >= MIN_ITEM_WORDS:
+                    if end > begin:
                         hashes = words.hashes[begin:end]
-                        keys = [k[reached < len(hashes)] for k, reached in (walk_keys(hashes, w) for w in range(walks))]
+                        if len(hashes) < MIN_ITEM_WORDS:
+                            keys = [sequence_keys(hashes, len(hashes))]
+                        else:
+                            keys = [k[reached < len(hashes)] for k, reached in (walk_keys(hashes, w) for w in range(walks))]
                         keys = np.unique(np.concatenate(keys)).view(np.int64)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([item], pa.int64()), pa.array([hashes.tobytes()], pa.binary()), pa.array([keys], pa.list_(pa.int64()))],
@@ -89,11 +98,11 @@ def _item_keys(walks: int):
     return run
 
 
-def _regions(known: KeyFilter, margin: int, walks: int):
+def _regions(known: KeyFilter, margin: int, walks: int, short: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_blocks(batch["text"], lower=True):
-                keys = [walk_keys(words.hashes, w)[0] for w in range(walks)]
+                keys = [walk_keys(words.hashes, w)[0] for w in range(walks)] + [sequence_keys(words.hashes, n) for n in short]
                 hits = [np.flatnonzero(known.may_hold(k)) for k in keys]
                 at = np.concatenate(hits)
                 if not len(at):
@@ -143,7 +152,8 @@ def _verify(max_edits_pct: int):
                 [batch["doc_id"], batch["item_id"], pa.array(stop), pa.array(edits, pa.int64()), pa.array(lengths, pa.int64())],
                 names=["doc_id", "item_id", "stop", "edits", "item_words"],
             )
-            yield out.filter(pa.array(100 * np.array(edits, np.int64) <= max_edits_pct * np.array(lengths, np.int64)))
+            allowed = np.where(np.array(lengths) < MIN_ITEM_WORDS, 0, max_edits_pct * np.array(lengths, np.int64))
+            yield out.filter(pa.array(100 * np.array(edits, np.int64) <= allowed))
 
     return run
 
@@ -154,16 +164,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits_pct: int =
     Returns one row per document and item: ``doc_id``, ``item_id``, ``stop`` (number of
     words up to the end of the passage), ``edits`` (words inserted, deleted or replaced, for the
     closest passage) and ``item_words``. Letters A-Z compare in lower case. At most ``max_edits_pct``
-    edits per 100 words of the item count as a leak. Null and empty texts match nothing, nor do
-    items under ``MIN_ITEM_WORDS`` words or rows without an id. Repeated rows give one match.
+    edits per 100 words of the item count as a leak, and none in items under ``MIN_ITEM_WORDS`` words.
+    Null and empty texts match nothing, nor do rows without an id. Repeated rows give one match.
     Empty tables give no rows; other columns are ignored.
     """
     walks = walks_needed(max_edits_pct)
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL").mapInArrow(_item_keys(walks), "item_id long, words binary, keys array<long>")
     items = stored(items, "benchmark-items")
     longest = items.agg(F.max(F.length("words"))).first()[0] or 0
+    short = [r.n for r in items.select((F.length("words") / 8).cast("int").alias("n")).where(F.col("n") < MIN_ITEM_WORDS).distinct().collect()]
     item_keys = items.select("item_id", F.explode("keys").alias("key"))
-    scan = _regions(KeyFilter.of(item_keys.select("key")), margin=longest // 8 * 5 // 4, walks=walks)
+    scan = _regions(KeyFilter.of(item_keys.select("key")), margin=longest // 8 * 5 // 4 + 1, walks=walks, short=short)
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     regions = stored(docs.mapInArrow(scan, "doc_id long, region_start long, region binary, keys array<long>"), "leak-regions")
     pairs = regions.select("doc_id", "region_start", F.explode("keys").alias("key")).join(item_keys, "key").select("doc_id", "region_start", "item_id").distinct()

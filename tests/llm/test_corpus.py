@@ -131,6 +131,12 @@ def test_short_items_with_many_edits_are_found(spark):
     assert sum(r.doc_id == r.item_id for r in benchmark_leaks(documents(spark, texts), benchmark).collect()) >= 380
 
 
+def test_short_benchmark_items_are_found_when_exact(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote the red book"), (2, "why"), (3, "")], "item_id long, text string")
+    docs = documents(spark, ["he asked who wrote the red book today", "who wrote the blue book", "who wrote the red", "so why", None])
+    assert {(r.doc_id, r.item_id, r.edits, r.stop) for r in benchmark_leaks(docs, benchmark).collect()} == {(0, 1, 0, 7), (3, 2, 0, 2)}
+
+
 def test_template_lines_go_and_copies_stay(spark):
     rng = random.Random(3)
     footer = "Page {} of the printed edition by {} house press"
