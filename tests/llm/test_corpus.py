@@ -148,6 +148,14 @@ def test_template_lines_go_and_copies_stay(spark):
     assert got == {i: t if i >= 12 else f"{own[i]}\n{own[i][::-1]}" for i, t in enumerate(texts)}
 
 
+def test_short_lines_go_when_repeated_word_for_word(spark):
+    rng = random.Random(8)
+    own = [" ".join(prose(rng, 30)) for _ in range(12)]
+    texts = [f"{x}\nAll rights reserved.\nPage {i}" for i, x in enumerate(own)]
+    got = {r.doc_id: r.text for r in drop_template_lines(documents(spark, texts)).collect()}
+    assert got == {i: f"{x}\nPage {i}" for i, x in enumerate(own)}
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(4)
     stems, ends = [f"{a}{b}" for a in "bdfgklm" for b in "aeiou"], {"aa": ["ing", "ed"], "bb": ["eux", "ois"]}
