@@ -5,8 +5,8 @@ their leading words. The words after those are cut into ``PARTS`` stretches, of
 which one may vary, and words with a digit count as a variable field anywhere.
 Each line so yields its own template and those with one stretch left
 open. A template found in many documents marks the lines that fit it. Lines of a few words
-are their own template, word for word. Lines that are
-mostly numbers, such as the rows of a table, have none.
+and lines that are mostly numbers are their own template, word for word, so that the
+differing rows of a table stay.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from crashlens.llm.words import Words, mix, span_hashes, word_blocks
 
 #: Words at the head of a line that always belong to its template, and stretches of the rest.
 LEADING, PARTS = 3, 4
-#: Shorter lines have a template of their exact words; from the second length on, one stretch may vary.
+#: Shorter lines, and those mostly of numbers, have a template of their exact words; from the second length on, one stretch may vary.
 MIN_FIELD_WORDS, MIN_OPEN_WORDS = 4, LEADING + PARTS
 _FIELD = np.uint64(0x5851F42D4C957F2D)
 
@@ -41,16 +41,14 @@ def line_templates(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     fields = np.where(varies, _FIELD, words.hashes)
 
     n_varying = np.diff(np.concatenate([[0], np.cumsum(varies)])[np.append(begins, len(line))])
-    exact = counts < MIN_FIELD_WORDS
+    exact = (counts < MIN_FIELD_WORDS) | (2 * n_varying > counts)
     fields = np.where(np.repeat(exact, counts), words.hashes, fields)
-    judged = exact | (2 * n_varying <= counts)
-    begins, counts = begins[judged], counts[judged]
     edges = [begins + np.minimum(LEADING, counts) + np.maximum(counts - LEADING, 0) * part // PARTS for part in range(PARTS + 1)]
     head = mix(span_hashes(fields, begins, edges[0]) + counts.astype(np.uint64))
     parts = [mix(span_hashes(fields, edges[p], edges[p + 1]) + np.uint64(p)) for p in range(PARTS)]
     whole = head + sum(parts[1:], parts[0])
     keys, places = [mix(whole)], [np.arange(len(begins))]
-    open_to = np.flatnonzero(counts >= MIN_OPEN_WORDS)
+    open_to = np.flatnonzero((counts >= MIN_OPEN_WORDS) & ~exact)
     for p in range(PARTS):
         keys.append(mix((whole - parts[p])[open_to] + np.uint64(p + 1)))
         places.append(open_to)

@@ -156,6 +156,16 @@ def test_short_lines_go_when_repeated_word_for_word(spark):
     assert got == {i: f"{x}\nPage {i}" for i, x in enumerate(own)}
 
 
+def test_lines_of_numbers_go_only_when_repeated_word_for_word(spark):
+    rng = random.Random(9)
+    own = [" ".join(prose(rng, 30)) for _ in range(12)]
+    # An invented contact line.
+    contact = "Tel. +49 30 1234567 Fax +49 30 1234568"
+    texts = [f"{x}\n{contact}\nrow {i} 10 20 30 40 50 60" for i, x in enumerate(own)]
+    got = {r.doc_id: r.text for r in drop_template_lines(documents(spark, texts)).collect()}
+    assert got == {i: f"{x}\nrow {i} 10 20 30 40 50 60" for i, x in enumerate(own)}
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(4)
     stems, ends = [f"{a}{b}" for a in "bdfgklm" for b in "aeiou"], {"aa": ["ing", "ed"], "bb": ["eux", "ois"]}
