@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.benchmark_leaks import benchmark_leaks
 from crashlens.llm.exact_duplicates import exact_duplicates
+from crashlens.llm.importance_resampling import importance_scores
 from crashlens.llm.language_id import identify_languages
+from crashlens.llm.lexical_search import search
 from crashlens.llm.line_templates import template_line_report
 from crashlens.llm.near_duplicates import near_duplicates
 from crashlens.llm.personal_data import KINDS, find_personal_data
@@ -23,6 +25,9 @@ from crashlens.llm.quality_grades import grade_documents, rated_examples
 from crashlens.llm.repeated_passages import drop_repeated_passages
 from crashlens.llm.reply_trees import format_reply_trees, linear_threads, read_turns, unescape
 from crashlens.llm.source_mix import mix_plan
+from crashlens.llm.url_filter import judge_urls
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,6 +95,22 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likeness of each document to the benchmark texts, and the rank of the 5% drawn by it."""
+    return importance_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    judged = judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict", "blocked_probability")
+
+
 def _read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def digest(text: str) -> str:
         return sha256(text.encode()).hexdigest()
