@@ -22,10 +22,12 @@ from crashlens.functions.labels import DAY_TIME_LABELS
 from crashlens.operators import audits, filters, quality, relational, staging
 from crashlens.operators.dedupe import newest_per_key
 from crashlens.operators.staging import drop_fields, stage_crashes, stage_people, with_crash_year
-from crashlens.plans import extract_changes, hotspots, reports
+from crashlens.plans import circumstances, extract_changes, hotspots, reported, reports, streets
 from crashlens.plans.cycle import Lake, bootstrap, run_day
-from crashlens.plans.ingest import extract_records, ingest_run, read_archive
+from crashlens.plans.ingest import extract_records, ingest_run, placed_records, read_archive
 from crashlens.plans.refresh import rebuild_staged, replay_late_rows, replay_refresh
+from crashlens.plans.revisions import RevisionHistory
+from crashlens.plans.widen import append_runs, widen_raw_table
 from crashlens.schemas import (
     CRASH_RAW_COLUMNS, CRASH_STAGED_COLUMNS, PEOPLE_STAGED_COLUMNS, RAW_COLUMNS_BY_DATASET,
 )
@@ -331,6 +333,21 @@ def crash_hotspots(spark, data_dir):
     return hotspots.crash_hotspots(_src(spark, data_dir).read("crashes_data"))
 
 
+def secondary_crashes(spark, data_dir):
+    """Episodes of crashes that follow one another on a street within half an hour."""
+    return streets.secondary_crashes(_src(spark, data_dir).read("crashes_data"))
+
+
+def street_risk_history(spark, data_dir):
+    """Each crash with the number of crashes on its street in the 28 days before."""
+    return streets.street_risk_history(_src(spark, data_dir).read("crashes_data"))
+
+
+def crash_circumstances(spark, data_dir):
+    """Causes, weather, light and road surfaces that often meet in crashes, with how severe those are."""
+    return circumstances.crash_circumstances(staged_crashes(spark, data_dir))
+
+
 def publish_report_views(spark, data_dir):
     """Publish the six reports as views; returns each view's name and current row count."""
     names = reports.publish_report_views(spark, staged_crashes(spark, data_dir), staged_people(spark, data_dir))
@@ -537,6 +554,62 @@ def sink_insert_overwrite(spark, data_dir):
     return spark.read.parquet(path).select(*CRASH_STAGED_COLUMNS, "crash_year")
 
 
+def crash_revision_history(spark, data_dir):
+    """Every version of each crash record, with the run dates from and until which it was on file.
+
+    The history is written from the bulk runs, then extended by the later ones.
+    """
+    records = placed_records(_src(spark, data_dir).read("feed_pages"), _src(spark, data_dir).datasets()["crashes"])
+    first = max_value(records.where("run_mode = 'bulk'"), "run_date")
+    history = RevisionHistory(spark, work_dir(spark, "crash_revisions"))
+    if first is None:
+        history.add(records)
+    else:
+        history.add(records.where(F.col("run_date") <= F.lit(first)))
+        history.add(records.where(F.col("run_date") > F.lit(first)))
+    return history.read()
+
+
+def widen_raw_crashes(spark, data_dir):
+    """The raw crash table with the work-zone field taken in: older loads filled from the archive, the newest as it is loaded."""
+    src = _src(spark, data_dir)
+    ds = src.datasets()["crashes"]
+    root = work_dir(spark, "widen_raw")
+    records = placed_records(src.read("feed_pages"), ds, with_extras=True).drop("page_offset", "at")
+    write_dated_archive(records.hint("rebalance", "run_mode", "run_date"), f"{root}/archive")
+    archive = read_archive(spark, f"{root}/archive", [*CRASH_RAW_COLUMNS, "extra_fields"])
+    table, path = unique_name(ds.raw_table), f"{root}/{ds.raw_table}"
+    newest = F.lit(max_value(archive, "run_date"))
+    append_runs(archive.where(F.col("run_date") < newest), table, path)
+    widen_raw_table(spark, table, path, archive, ["work_zone_i"])
+    append_runs(archive.where(F.col("run_date") == newest), table, path)
+    return spark.table(table)
+
+
+# ---------------------------------------------------------------- reported and corrected records
+
+def _reported(spark, data_dir, dataset_name):
+    src = _src(spark, data_dir)
+    return placed_records(src.read("report_pages"), src.datasets()[dataset_name])
+
+
+def people_with_crash_as_known(spark, data_dir):
+    """Each reported person record beside its crash as it was on file that day."""
+    return reported.people_with_crash_as_known(_reported(spark, data_dir, "people"), _reported(spark, data_dir, "crashes"))
+
+
+def double_reports(spark, data_dir):
+    """Pairs of crash keys close in time, place and circumstances: crashes that were reported twice."""
+    return reported.double_reports(_reported(spark, data_dir, "crashes"))
+
+
+def distinct_crashes_any_period(spark, data_dir):
+    """Distinct crashes sent in every period between two run dates, from a stored summary of each date."""
+    sketches = reported.DailyKeySketches(spark, work_dir(spark, "crash_key_sketches"))
+    sketches.add(_reported(spark, data_dir, "crashes"))
+    return sketches.distinct_by_period()
+
+
 # ---------------------------------------------------------------- staged tables
 
 def dedupe_by_key(spark, data_dir):

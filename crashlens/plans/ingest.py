@@ -15,6 +15,7 @@ everywhere, and removing a field that is absent is not an error.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,14 @@ from crashlens.functions.casts import to_timestamp_ntz
 from crashlens.functions.dates import previous_day_cutoff
 from crashlens.schemas import RAW_COLUMNS_BY_DATASET
 from crashlens.settings import Dataset
-from crashlens.sinks.tables import append_to_table, write_dated_archive
+from crashlens.sinks.tables import append_to_table, empty_partitions, stored_partitions, write_dated_archive
 from crashlens.sources.pages import (
-    BROADCAST_PAGE_LIMIT, counted_fetches, dated_after_cutoff, fetch_flags, page_records,
+    BROADCAST_PAGE_LIMIT, RECORD_SCHEMA, counted_fetches, dated_after_cutoff, fetch_flags, page_records,
     quarantine_bad_pages,
 )
 
+ARCHIVE_PARTITIONS = "run_mode string, ingest_year int, ingest_month int, ingest_day int"
+
 
 def drop_record_fields(record: Column, names) -> Column:
     """A record map without the named fields; absent names are ignored."""
@@ -85,6 +88,31 @@ def extract_records(feed: DataFrame, dataset: Dataset, run_mode: str | None,
     return out
 
 
+def placed_records(feed: DataFrame, dataset: Dataset, with_extras: bool = False) -> DataFrame:
+    """Every record of the counted pages of all runs, with its place in its run.
+
+    Raw string columns, then ``run_mode``, ``run_date``, ``page_offset`` and ``at``, the position in the
+    page; with ``with_extras`` the undeclared fields too. No daily window applies.
+    """
+    declared = RAW_COLUMNS_BY_DATASET[dataset.dataset_name]
+    records = counted_fetches(dataset_pages(feed, dataset, None)).select(
+        "run_mode", "run_date", "page_offset", F.posexplode(F.from_json("body", RECORD_SCHEMA)).alias("at", "record"))
+    record = drop_record_fields(F.col("record"), dataset.drop_columns)
+    extras = [extra_fields(record, declared).alias("extra_fields")] if with_extras else []
+    return records.select(*[record.getItem(c).alias(c) for c in declared], "run_mode", "run_date", "page_offset", "at", *extras)
+
+
+def as_date(day: date | str) -> date:
+    return date.fromisoformat(day) if isinstance(day, str) else day
+
+
+def clear_archived_runs(spark: SparkSession, archive_path: str, run_mode: str | None, dates: list) -> None:
+    """Empty the archived days of these runs, so that a rerun that finds fewer records leaves none behind."""
+    runs = [p for p in stored_partitions(spark, archive_path, ARCHIVE_PARTITIONS)
+            if run_mode in (None, p.run_mode) and date(p.ingest_year, p.ingest_month, p.ingest_day) in dates]
+    empty_partitions(spark, archive_path, runs)
+
+
 @dataclass
 class IngestResult:
     archive_path: str
@@ -134,11 +162,11 @@ def ingest_run(spark: SparkSession, feed: DataFrame, dataset: Dataset, run_mode:
     batch = extract_records(feed, dataset, run_mode, run_dates, with_extras=True,
                             broadcast_limit=broadcast_limit, flags=flags)
     archive_path = f"{archive_root}/{dataset.archive_prefix}"
+    # Only the runs of this call are replaced and appended: the archive may hold earlier ones. One date per run.
+    dates = [r.run_date for r in pages.select("run_date").distinct().collect()]
+    clear_archived_runs(spark, archive_path, run_mode, [*dates, *map(as_date, run_dates or [])])
     # Large runs are split over several tasks, small ones share a task.
     write_dated_archive(batch.hint("rebalance", "run_mode", "run_date"), archive_path)
-
-    # Only the runs of this call are appended: the archive may hold earlier ones. One date per run.
-    dates = [r.run_date for r in pages.select("run_date").distinct().collect()]
     if dates:
         written = read_archive(spark, archive_path, declared, run_mode, dates)
         append_to_table(written.select(*declared), raw_table, raw_path)

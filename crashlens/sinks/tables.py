@@ -6,9 +6,12 @@ protocol publishes them at job end, so a lost executor's task is simply rerun.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.settings import unique_name
+
 # Upper bound on rows per written file, so hot partitions split into several files.
 MAX_RECORDS_PER_FILE = 2_000_000
 
@@ -84,3 +87,33 @@ def clear_partitions(spark: SparkSession, table: str, path: str, columns: list[t
         value = NULL_PARTITION if v is None else str(int(v))
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition} = '{value}') "
                   f"SELECT {data_columns} WHERE false")
+
+
+def stored_partitions(spark: SparkSession, path: str, partitions: str) -> list[Row]:
+    """The partitions of a Parquet table, one row each; none if nothing is stored at ``path``.
+
+    ``partitions`` declares the partition columns, such as ``run_mode string, ingest_year int``.
+    No other column is read.
+    """
+    try:
+        return spark.read.schema(partitions).parquet(path).distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def empty_partitions(spark: SparkSession, path: str, partitions: list[Row]) -> None:
+    """Remove all rows of the given partitions, as ``stored_partitions`` returns them.
+
+    Each is overwritten with nothing, through a table declared over the folder for that purpose.
+    """
+    if not partitions:
+        return
+    names, table = partitions[0].__fields__, unique_name("emptied")
+    declared = ", ".join(f"`{n}` string" for n in names)
+    spark.sql(f"CREATE TABLE {table} (nothing string, {declared}) USING parquet PARTITIONED BY ({', '.join(names)}) LOCATION '{path}'")
+    for row in partitions:
+        values = ", ".join(f"`{n}` = '{NULL_PARTITION if row[n] is None else row[n]}'" for n in names)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({values}) SELECT CAST(NULL AS string) WHERE false")
+    spark.sql(f"DROP TABLE {table}")  # the files stay, as the table only names their folder

@@ -18,6 +18,7 @@ DECLARED_SCHEMAS = {
     "crashes_data": CRASH_RAW_SCHEMA,
     "people_data": PEOPLE_RAW_SCHEMA,
     "feed_pages": FEED_PAGES_SCHEMA,
+    "report_pages": FEED_PAGES_SCHEMA,
 }
 
 

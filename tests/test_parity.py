@@ -17,7 +17,7 @@ SORT_KEYS = {"sort_ascending": [1, 0], "sort_descending": [1, 0]}
 
 def duck(scale: str):
     con = duckdb.connect()
-    for t in ["crashes_data", "people_data", "feed_pages", "datasets", "api_responses"]:
+    for t in ["crashes_data", "people_data", "feed_pages", "datasets", "api_responses", "report_pages"]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(scale)}/{t}.parquet')")
     return con
 
@@ -61,7 +61,15 @@ def test_age_quantiles_within_five_percent(spark, con):
         assert abs(got[k][1] - median) <= 0.05 * abs(median) and abs(got[k][2] - p90) <= 0.05 * abs(p90), k
 
 
-@pytest.mark.parametrize("name", ["stg_crashes", "stg_people", "severity_by_cause", "cause_by_driver_age",
+def test_distinct_crashes_of_any_period_within_five_percent(spark, con):
+    got = {(r[0], r[1]): r[2] for r in jobs.distinct_crashes_any_period(spark, data_dir("sf0.01")).collect()}
+    want = {(r[0], r[1]): r[2] for r in con.sql(exact_counterparts()["distinct_crashes_any_period"]).fetchall()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[period] - exact) <= 0.05 * exact for period, exact in want.items())
+
+
+@pytest.mark.parametrize("name", ["secondary_crashes", "street_risk_history", "crash_circumstances", "crash_revision_history", "widen_raw_crashes",
+                                  "people_with_crash_as_known", "double_reports", "stg_crashes", "stg_people", "severity_by_cause", "cause_by_driver_age",
                                   "drivers_by_sex", "check_unique", "orphan_people", "raw_exact_duplicates",
                                   "ingest_crashes_daily", "quarantine_bad_pages", "unparseable_values_audit"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
