@@ -25,7 +25,7 @@ from crashlens.operators.staging import drop_fields, stage_crashes, stage_people
 from crashlens.plans import circumstances, extract_changes, hotspots, reported, reports, streets
 from crashlens.plans.cycle import Lake, bootstrap, run_day
 from crashlens.plans.ingest import extract_records, ingest_run, placed_records, read_archive
-from crashlens.plans.refresh import rebuild_staged, replay_late_rows, replay_refresh
+from crashlens.plans.refresh import rebuild_staged, replay_late_rows, replay_refresh, upsert_records
 from crashlens.plans.revisions import RevisionHistory
 from crashlens.plans.widen import append_runs, widen_raw_table
 from crashlens.schemas import (
@@ -40,7 +40,7 @@ from crashlens.sources.pages import quarantine_bad_pages as quarantine
 from crashlens.sources.recorded import landed_fetches, page_requests, unfinished_extracts
 from crashlens.sources.tables import TableSource
 from crashlens.streaming import (
-    StreamPaths, start_daily_counts, start_dedupe_by_key, start_drivers_by_sex, start_ingest,
+    StreamPaths, start_crash_people_join, start_daily_counts, start_dedupe_by_key, start_drivers_by_sex, start_ingest,
     start_quarantine, start_severity_by_cause,
 )
 from crashlens.streaming.ingest import run_to_end
@@ -675,6 +675,18 @@ def refresh_stg_people(spark, data_dir):
     return _replay(spark, data_dir, "people", "person_id")
 
 
+def upsert_reported_crashes(spark, data_dir):
+    """The staged crash table with late and corrected records of every run taken in; the newest run date comes as a refresh."""
+    src = _src(spark, data_dir)
+    ds = src.datasets()["crashes"]
+    records = cut_lineage(relational.union_by_name(*[placed_records(src.read(t), ds) for t in ("feed_pages", "report_pages")]))
+    newest = F.lit(max_value(records, "run_date"))
+    path = work_dir(spark, "upsert_crashes") + "/stg_crashes"
+    upsert_records(spark, records.where(F.col("run_date") < newest), ds, path, target_exists=False)
+    upsert_records(spark, records.where(F.col("run_date") == newest), ds, path, target_exists=True)
+    return spark.read.parquet(path).select(*CRASH_STAGED_COLUMNS, "crash_year")
+
+
 def late_rows_audit(spark, data_dir):
     """Per replayed crash load: the mark before it, its rows, and the rows the mark skips."""
     src = _src(spark, data_dir)
@@ -711,13 +723,13 @@ def daily_report_cycle(spark, data_dir):
 
 # ---------------------------------------------------------------- streaming
 
-def _feed_glob(data_dir: str) -> str:
+def _feed_glob(data_dir: str, table: str = "feed_pages") -> str:
     """A glob naming exactly the landed page file.
 
     A file stream source lists a folder or a glob, not a single file; the
     bracket matches the last letter literally.
     """
-    return f"{data_dir.rstrip('/')}/feed_pages.parque[t]"
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def _stream_paths(spark, purpose):
@@ -785,3 +797,12 @@ def stream_daily_counts_watermark(spark, data_dir):
     paths = _stream_paths(spark, "stream_daily_counts")
     run_to_end(start_daily_counts(spark, _feed_glob(data_dir), ds, paths))
     return spark.read.parquet(paths.output)
+
+
+def stream_crash_people_join(spark, data_dir):
+    """Reported crash and person records paired as both stream in, up to seven days apart."""
+    datasets = _src(spark, data_dir).datasets()
+    paths = _stream_paths(spark, "stream_crash_people")
+    for _ in range(2):  # the second run finds no new pages and adds nothing
+        run_to_end(start_crash_people_join(spark, _feed_glob(data_dir, "report_pages"), datasets["crashes"], datasets["people"], paths))
+    return spark.read.parquet(paths.output)

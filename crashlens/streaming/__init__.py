@@ -12,8 +12,9 @@ from crashlens.streaming.ingest import (
 from crashlens.streaming.aggregates import (
     start_daily_counts, start_dedupe_by_key, start_drivers_by_sex, start_severity_by_cause,
 )
+from crashlens.streaming.joins import start_crash_people_join
 
 __all__ = [
-    "StreamPaths", "page_stream", "record_stream", "start_daily_counts", "start_dedupe_by_key",
+    "StreamPaths", "page_stream", "record_stream", "start_crash_people_join", "start_daily_counts", "start_dedupe_by_key",
     "start_drivers_by_sex", "start_ingest", "start_quarantine", "start_severity_by_cause",
 ]

@@ -69,7 +69,7 @@ def test_distinct_crashes_of_any_period_within_five_percent(spark, con):
 
 
 @pytest.mark.parametrize("name", ["secondary_crashes", "street_risk_history", "crash_circumstances", "crash_revision_history", "widen_raw_crashes",
-                                  "people_with_crash_as_known", "double_reports", "stg_crashes", "stg_people", "severity_by_cause", "cause_by_driver_age",
+                                  "people_with_crash_as_known", "double_reports", "upsert_reported_crashes", "stream_crash_people_join", "stg_crashes", "stg_people", "severity_by_cause", "cause_by_driver_age",
                                   "drivers_by_sex", "check_unique", "orphan_people", "raw_exact_duplicates",
                                   "ingest_crashes_daily", "quarantine_bad_pages", "unparseable_values_audit"])
 def test_matches_reference_sql_on_odd_rows(spark, name):

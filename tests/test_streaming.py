@@ -1,6 +1,7 @@
 """Streams over landed page files: each page once, restarts, state, reports."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -109,6 +110,35 @@ def test_daily_counts_drop_records_behind_the_watermark(spark, scratch):
     assert got == [(dt.date(2023, 3, 1), 2)]
 
 
+def test_crash_and_people_streams_pair_in_any_order_and_forget(spark, scratch):
+    from crashlens.streaming import start_crash_people_join
+    rng = random.Random(2)
+    crashes, people, want = {}, {}, []
+    for n in range(30):  # runs of 30 days, of which records return now and then
+        day = dt.date(2026, 1, 1) + dt.timedelta(days=n)
+        crashes[day] = [dict(CRASHES[0], crash_record_id=f"c{k}") for k in range(max(0, n - 12), n + 1) if k == n or rng.random() < 0.3]
+        people[day] = [dict(PEOPLE[0], person_id=f"p{k}-{n}", crash_record_id=f"c{k}") for k in range(max(0, n - 9), n + 3)]
+    for c_day, c_rows in crashes.items():
+        for p_day, p_rows in people.items():
+            if abs((c_day - p_day).days) <= 7:
+                want += [(c["crash_record_id"], p["person_id"], c_day, p_day) for c in c_rows for p in p_rows if c["crash_record_id"] == p["crash_record_id"]]
+    landing, p = f"{scratch}/landing", paths(scratch, "pairs")
+    query, days = None, sorted(crashes)
+    for part in (days[:10], days[10:11], days[11:]):
+        for i, day in enumerate(part):
+            loads = [("k-crash", crashes[day]), ("k-people", people[day])]
+            for key, rows in rng.sample(loads, 2):
+                for at, body in enumerate(page_bodies(rows, 5)):
+                    land(spark, landing, key, [body], mode="reported", day=day, offsets=[at * 5])
+        query = start_crash_people_join(spark, landing, CRASH_DATASET, PEOPLE_DATASET, p, max_files_per_trigger=40)
+        run_to_end(query)
+    run_to_end(start_crash_people_join(spark, landing, CRASH_DATASET, PEOPLE_DATASET, p))
+    got = [(r.crash_record_id, r.person_id, r.crash_run_date, r.person_run_date) for r in spark.read.parquet(p.output).collect()]
+    assert sorted(got) == sorted(want)
+    kept = max(s["numRowsTotal"] for s in query.lastProgress["stateOperators"] if "Join" in s["operatorName"])
+    assert kept < (sum(map(len, crashes.values())) + sum(map(len, people.values()))) / 2
+
+
 def test_severity_stream_equals_batch_report(spark, scratch):
     import math
     from crashlens.operators.staging import stage_crashes
