@@ -5,15 +5,16 @@ Removing those alone can leave words that identify the same person. How much a w
 discloses follows from the corpus: the pointwise mutual information of a word and a
 protected value, as a share of the value's own information content, is 1 when the word
 occurs only where the value does. Words that disclose enough are removed from the documents with the
-value, or generalised if they disclose less. Most values occur once or twice, so counts are smoothed
-by those of all values of a kind, and the domains of e-mail addresses count as values too.
+value, or generalised if they disclose less. Any rare word of a document shares all its few documents with an address in
+it, so a word needs evidence: several such documents, or the form of a name. The domains of e-mail
+addresses count as values too.
 
 Everything runs as built-in SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.tables import packed, stored
@@ -30,6 +31,8 @@ _BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WORD = r"\p{L}++"
 #: Words that may disclose a value: under four letters only names, which have a capital or a script without case.
 NAME_LIKE = r"^(?:\p{L}{4}|[\p{Lu}\p{Lt}\p{Lo}])"
+#: A name has a capital where no sentence or line begins, or opens the text.
+NAME = r"(?<!\p{L})(?<![.!?\n]\s{0,3})[\p{Lu}\p{Lt}\p{Lo}]\p{L}*+"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -83,91 +86,91 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
-def _marked_places(text: Column, kinds: Column) -> Column:
-    """Where the words of a map from ``word`` to ``kind`` stand in a text: array of ``start``, ``kind``, ``end``."""
-    pairs = F.arrays_zip(F.split(text, WORD, -1).alias("gap"), _words(text).alias("value"))
+def _without_addresses(text: Column) -> Column:
+    """The text with spaces in place of each e-mail address, so that parts of addresses are no words."""
+    pairs = F.arrays_zip(F.split(text, PATTERNS["email"], -1).alias("gap"), F.regexp_extract_all(text, F.lit(PATTERNS["email"]), F.lit(0)).alias("value"))
+    return F.array_join(F.transform(pairs, lambda p: F.concat(p["gap"], F.repeat(F.lit(" "), F.coalesce(F.length(p["value"]), F.lit(0))))), "")
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        kind = F.try_element_at(kinds, F.coalesce(F.lower(pair["value"]), F.lit("")))
-        span = F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(kind.isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
-
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), add, lambda done: done["spans"])
-
-
-def _without_values(text: Column, base: Column) -> Column:
-    """The text with a space in place of each value, so that parts of values are no words."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def cut(done: Column, b: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, b["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], b["end"]).alias("at"), F.concat(done["out"], gap, F.lit(" ")).alias("out"))
 
-    return F.aggregate(base, start, cut, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+def word_disclosure(both: Column, with_word: Column, with_value: Column, n_docs: int) -> Column:
+    """How much of a value's information a word gives away: 1 if the word occurs only with the value, 0 if it tells nothing."""
+    return F.try_divide(F.log(F.lit(n_docs) / with_value) + F.log(both / with_word), F.log(F.lit(n_docs) / with_value))
 
 
 def _disclosing_words(found: DataFrame, docs: DataFrame, min_documents: int, generalise_from: float, remove_from: float) -> DataFrame:
-    """Words that disclose a value of their document: ``doc_id``, ``word`` and ``kind`` (4: generalise, 5: remove)."""
+    """Words that disclose a value of their document: ``row``, ``word`` and ``kind`` (4: generalise, 5: remove)."""
     domains = F.transform(F.filter("base", lambda b: b["kind"] == 0), lambda b: F.struct(b["kind"].alias("kind"), F.regexp_extract(F.lower(b["value"]), "@.*", 0).alias("value")))
     own = F.transform("base", lambda b: F.struct(b["kind"].alias("kind"), F.lower(b["value"]).alias("value")))
-    items = F.array_distinct(F.concat(own, domains))
-    judged = F.array_distinct(F.transform(F.filter(_words(_without_values(F.col("text"), F.col("base"))), lambda w: w.rlike(NAME_LIKE)), F.lower))
-
-    n_docs = docs.count()
-    words = docs.select(F.explode(F.array_distinct(F.transform(F.array_distinct(_words(F.col("text"))), F.lower))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    listed = stored(found.where(F.size("base") > 0).select("doc_id", items.alias("items"), judged.alias("words")), "words-with-values")
-    values = listed.select(F.explode("items").alias("i")).groupBy("i.kind", "i.value").agg(F.count("*").alias("with_value"))
-    kinds = listed.select(F.explode(F.array_distinct("items.kind")).alias("kind")).groupBy("kind").agg(F.count("*").alias("with_kind"))
-    values = values.join(F.broadcast(kinds), "kind")
-
-    by_word = listed.select("items", F.explode("words").alias("word"))
-    by_kind = by_word.select("word", F.explode(F.array_distinct("items.kind")).alias("kind")).groupBy("word", "kind").agg(F.count("*").alias("both_kind"))
-    together = by_word.select("word", F.explode("items").alias("i")).groupBy("word", "i.kind", "i.value").agg(F.count("*").alias("both"))
-    pairs = together.join(by_kind.join(words, "word"), ["word", "kind"]).join(values, ["kind", "value"])
-
-    # A word that is seen little leans on how its kind of value is spread, by half a document.
-    of_kind = (F.col("both_kind") + F.col("with_kind") / (2 * n_docs)) / (F.col("with_word") + 0.5)
-    of_value = (F.col("both") + F.col("with_value") / F.col("with_kind") * of_kind / 2) / (F.col("with_word") + 0.5)
-    rarity = F.log(F.lit(n_docs) / F.col("with_value"))
-    share = F.try_divide(rarity + F.log(of_value), rarity)
-    disclosing = pairs.withColumn("share", share).where((F.col("share") >= generalise_from) & ((F.col("both") >= min_documents) | (of_kind > 0.5)))
-    disclosing = stored(disclosing.select("kind", "value", "word", "both", "share"), "disclosing-words")
-
-    held = listed.select("doc_id", F.explode("items").alias("i")).select("doc_id", "i.kind", "i.value").distinct()
-    kind = F.when(F.max(F.when(F.col("both") >= min_documents, F.col("share"))) >= remove_from, len(KINDS) + 1).otherwise(len(KINDS))
-    return held.join(disclosing, ["kind", "value"]).groupBy("doc_id", "word").agg(kind.alias("kind"))
+    judged = F.array_distinct(F.transform(F.filter(_words(F.col("text")), lambda w: w.rlike(NAME_LIKE)), F.lower))
+    names = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(NAME), F.lit(0)), F.lower))
+
+    def listed_as(words: Column, named: bool) -> Column:
+        return F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(named).alias("named")))
+
+    entries = F.concat(listed_as(F.array_except("judged", "names"), False), listed_as(F.array_intersect("judged", "names"), True))
+
+    n_docs = found.count()
+    counts = docs.select(F.explode(F.array_distinct(F.transform(F.array_distinct(_words(F.col("text"))), F.lower))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    listed = found.where(F.size("base") > 0).withColumn("text", _without_addresses(F.col("text")))
+    words = listed.select("row", judged.alias("judged"), names.alias("names")).select("row", F.inline(entries))
+    near = words.groupBy("word").agg(F.count("*").alias("with_any"), F.max("named").alias("named"))
+    # A word that occurs mostly without any value can't disclose one, and most words end here.
+    least = n_docs ** (generalise_from - 1) if n_docs else 1.0
+    near = near.where(F.col("named") | (F.col("with_any") >= min_documents)).join(counts, "word").where(F.col("with_any") >= F.col("with_word") * least)
+    words = words.join(near.select("word", "with_word"), "word")
+
+    # Values that occur in the same documents say the same about every word, so they count as one.
+    held = listed.select("row", F.explode(F.array_distinct(F.concat(own, domains))).alias("value"))
+    groups = held.groupBy("value").agg(F.count("*").alias("with_value"), F.bit_xor(F.xxhash64("row")).alias("places"))
+    held = held.join(groups, "value").select("row", "with_value", "places").distinct()
+
+    pairs = stored(words.join(held, "row"), "words-with-values")
+    kinds = pairs.groupBy("word", "with_word", "with_value", "places").agg(F.count("*").alias("both"), F.max("named").alias("named"))
+    share = word_disclosure(F.col("both"), F.col("with_word"), F.col("with_value"), n_docs)
+    often = F.col("both") >= min_documents
+    kind = F.when(often & (share >= remove_from), len(KINDS) + 1).when((often | F.col("named")) & (share >= generalise_from), len(KINDS))
+    kinds = kinds.select("word", "with_value", "places", kind.alias("kind")).where("kind IS NOT NULL")
+    return pairs.join(kinds, ["word", "with_value", "places"]).groupBy("row", "word").agg(F.max("kind").alias("kind"))
+
+
+def _marked_places(found: DataFrame, marks: DataFrame) -> DataFrame:
+    """All places of the marked words of each document: ``row`` and ``places``, an array of ``start``, ``kind``, ``end``."""
+    text = _without_addresses(F.col("text"))
+    pairs = F.arrays_zip(F.split(text, WORD, -1).alias("gap"), _words(text).alias("word"))
+    words = found.join(marks.select("row").distinct(), "row", "left_semi").select("row", F.posexplode(pairs).alias("at", "pair"))
+    words = words.select("row", "at", F.length("pair.gap").alias("gap"), F.coalesce(F.length("pair.word"), F.lit(0)).alias("length"), F.lower("pair.word").alias("word"))
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row").orderBy("at")).cast("int")
+    placed = words.withColumn("end", end).join(marks, ["row", "word"])
+    span = F.struct((F.col("end") - F.col("length")).alias("start"), F.col("kind").cast("int").alias("kind"), "end")
+    return placed.groupBy("row").agg(F.collect_list(span).alias("places"))
 
 
 def find_personal_data(docs: DataFrame, min_documents: int = 3, generalise_from: float = 0.8, remove_from: float = 0.95) -> DataFrame:
     """Spans of personal data in each document, and of the words that disclose it.
 
     A word is judged by the documents that it shares with a value or with the domain of an e-mail
-    address, wherever it stands in them. It is generalised from a disclosed share of
+    address, wherever it stands in them. It is generalised from a disclosed share (``word_disclosure``) of
     ``generalise_from`` on, and removed from ``remove_from`` on, in all its places in the documents that hold the
-    value. If they share fewer than ``min_documents``, it must also stand mostly in documents with
-    that kind of value, and is generalised at most. Returns one row per row of ``docs``: ``doc_id`` and ``spans``, an array of
+    value. If they share fewer than ``min_documents``, it must have the form of a name in one of them, and is
+    generalised at most. Returns one row per row of ``docs``: ``doc_id`` and ``spans``, an array of
     ``start``, ``kind``, ``end`` in order (code points, end exclusive; kinds count through ``KINDS``, then
-    ``general`` and ``removed``). A null or empty text has none. An empty
-    table gives no rows; other columns are ignored.
+    ``general`` and ``removed``). A null or empty text has none, repeated rows count as documents of their own, and
+    an empty table gives no rows; other columns are ignored.
     """
     source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = source.withColumn("base", base_spans(F.col("text")))
-    found = stored(found.select("doc_id", "base", F.when(F.size("base") > 0, F.col("text")).alias("text")), "personal-data")
-    words = _disclosing_words(found, source, min_documents, generalise_from, remove_from)
-    words = words.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "kind"))).alias("marks"))
+    found = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "base", F.when(F.size("base") > 0, F.col("text")).alias("text"))
+    found = stored(found, "personal-data")
+    marks = stored(_disclosing_words(found, source, min_documents, generalise_from, remove_from), "disclosing-words")
     base = F.transform("base", lambda b: F.struct(b["start"].alias("start"), b["kind"].alias("kind"), b["end"].alias("end")))
-    places = F.when(F.col("marks").isNotNull() & F.col("text").isNotNull(), _marked_places(F.col("text"), F.col("marks")))
-    outside = F.filter("places", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (b["end"] > w["start"])))
-    more = F.coalesce(outside, F.array().cast(_SPANS))
-    return found.join(words, "doc_id", "left").withColumn("places", places).select("doc_id", F.array_sort(F.concat(base, more)).alias("spans"))
+    spans = F.array_sort(F.concat(base, F.coalesce("places", F.array().cast(_SPANS))))
+    return found.select("row", "doc_id", "base").join(_marked_places(found, marks), "row", "left").select("doc_id", spans.alias("spans"))
 
 
 def remove_personal_data(docs: DataFrame, **settings: float) -> DataFrame:
     """The documents with personal data and disclosing words replaced by their kind, such as ``[EMAIL]``.
 
-    Removed words leave nothing. All columns are returned; see ``find_personal_data`` for ``settings``.
+    Removed words leave nothing. All columns are returned, null and empty texts as they are; see ``find_personal_data`` for ``settings``.
     """
     spans = find_personal_data(docs, **settings).dropDuplicates(["doc_id"])
     rows = packed(docs).join(spans, "doc_id", "left")
