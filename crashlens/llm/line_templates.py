@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.key_filter import KeyFilter
-from crashlens.llm.tables import packed, stored
+from crashlens.llm.tables import stored
 from crashlens.llm.words import Words, mix, span_hashes, word_blocks
 
 #: Words at the head of a line that always belong to its template, and stretches of the rest.
@@ -73,57 +73,66 @@ def _recurring(common: KeyFilter):
                 text, line, keys = line_templates(words)
                 keep = common.may_hold(keys)
                 text, line = text[keep], line[keep]
-                before = np.searchsorted(np.flatnonzero(words.data == 10), words.bounds[text])
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][words.rows].take(pa.array(text)), pa.array(line - before), pa.array(keys[keep].view(np.int64))],
-                    names=["doc_id", "line", "template"],
-                )
+                breaks = np.flatnonzero(words.data == 10)
+                starts, ends = np.concatenate([[0], breaks + 1]), np.append(breaks, len(words.data))
+                size = np.minimum(ends[line], words.bounds[text + 1]) - np.maximum(starts[line], words.bounds[text])
+                share = size / (words.bounds[text + 1] - words.bounds[text])
+                before = np.searchsorted(breaks, words.bounds[text])
+                own = [batch[c][words.rows].take(pa.array(text)) for c in ("doc_id", "content")]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(line - before), pa.array(share), pa.array(keys[keep].view(np.int64))], names=["doc_id", "content", "line", "share", "template"])
 
     return run
 
 
-def _rewrite(max_dropped_pct: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, dropped = [], []
-            for text, lines in zip(batch["text"], batch["lines"], strict=True):
-                text, lines, n = text.as_py(), lines.as_py(), 0
-                if text is not None and lines:
-                    found, drop = text.split("\n"), set(lines)
-                    size = sum(len(found[i]) for i in drop if i < len(found))
-                    if 100 * size <= max_dropped_pct * len(text):
-                        text, n = "\n".join([x for i, x in enumerate(found) if i not in drop]), len(drop)
-                texts.append(text)
-                dropped.append(n)
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string()), pa.array(dropped, pa.int64())], names=["row", "text", "lines_dropped"])
+def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, dropped = [], []
+        for text, lines in zip(batch["text"], batch["lines"], strict=True):
+            text, drop = text.as_py(), set(lines.as_py() or ())
+            if drop:
+                text = "\n".join([x for i, x in enumerate(text.split("\n")) if i not in drop])
+            texts.append(text)
+            dropped.append(len(drop))
+        yield pa.RecordBatch.from_arrays([batch["other"], pa.array(texts, pa.string()), pa.array(dropped, pa.int64())], names=["other", "text", "lines_dropped"])
+
+
+def _boilerplate_lines(docs: DataFrame, min_docs: int, copied_from: float) -> DataFrame:
+    """``doc_id``, ``content`` (a hash of the text) and the numbers of the ``lines`` to drop."""
+    source = docs.select("doc_id", F.xxhash64("text").alias("content"), "text")
+    counts = source.select("text").mapInArrow(_templates, "template long").groupBy("template").count()
+    common = stored(counts.where(F.col("count") >= min_docs).select("template"), "line-templates")
+    lines = source.mapInArrow(_recurring(KeyFilter.of(common)), "doc_id long, content long, line long, share double, template long")
+    lines = stored(lines.join(common, "template"), "recurring-lines")
 
-    return run
+    document = ["doc_id", "content"]
+    shares = lines.groupBy(*document, "line").agg(F.first("share").alias("share")).groupBy(*document).agg(F.sum("share").alias("shared"))
+    pages = shares.where(F.col("shared") < copied_from).select(*document)
+    boilerplate = lines.join(pages, document, "left_semi").select(*document, "template").distinct().groupBy("template").count()
+    boilerplate = boilerplate.where(F.col("count") >= min_docs).select("template")
+    return lines.join(boilerplate, "template", "left_semi").groupBy(*document).agg(F.collect_set("line").alias("lines"))
 
 
-def _without_templates(docs: DataFrame, min_docs: int, max_dropped_pct: int) -> DataFrame:
-    """``row`` (all columns), new ``text`` and ``lines_dropped`` for each row of ``docs``."""
-    source = docs.select("doc_id", "text")
-    counts = source.mapInArrow(_templates, "template long").groupBy("template").count()
-    common = stored(counts.where(F.col("count") >= min_docs).select("template"), "line-templates")
-    lines = source.mapInArrow(_recurring(KeyFilter.of(common)), "doc_id long, line long, template long")
-    lines = lines.join(common, "template").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    rows = packed(docs).join(lines, "doc_id", "left").select("row", "text", "lines")
-    return rows.mapInArrow(_rewrite(max_dropped_pct), rows.select("row", "text", F.lit(0).cast("long").alias("lines_dropped")).schema)
+def _without_templates(docs: DataFrame, min_docs: int, copied_from: float) -> DataFrame:
+    """``other`` (all columns but the text), new ``text`` and ``lines_dropped`` for each row of ``docs``."""
+    other = F.struct(F.lit(0).alias("_"), *[docs[f"`{c}`"] for c in docs.columns if c != "text"])
+    rows = docs.select(docs["doc_id"], F.xxhash64(docs["text"]).alias("content"), other.alias("other"), docs["text"])
+    rows = rows.join(_boilerplate_lines(docs, min_docs, copied_from), ["doc_id", "content"], "left").select("other", "text", "lines")
+    return rows.mapInArrow(_rewrite, rows.select("other", "text", F.lit(0).cast("long").alias("lines_dropped")).schema)
 
 
-def drop_template_lines(docs: DataFrame, min_docs: int = 10, max_dropped_pct: int = 50) -> DataFrame:
-    """Documents without the lines whose template occurs in at least ``min_docs`` documents.
+def drop_template_lines(docs: DataFrame, min_docs: int = 10, copied_from: float = 0.8) -> DataFrame:
+    """Documents without boilerplate: the lines whose template recurs in at least ``min_docs`` documents.
 
-    Returns each row of ``docs`` with all its columns, ``text`` without those lines. A
-    document that would lose over ``max_dropped_pct`` percent of its text is a copy of others
-    rather than a page with boilerplate; it stays whole, for document
-    deduplication to judge. Null and empty texts stay as they are, repeated rows
-    count as documents of their own, and an empty table gives no rows.
+    Copies of one document share all their lines, which are no boilerplate for that. So a template only counts in
+    documents of their own: those of whose text recurring lines make up less than ``copied_from``. A template
+    found in enough of these goes from every document. Returns each row of ``docs`` with all its columns. Null and empty
+    texts stay as they are, as do rows without a doc_id; repeated rows count as documents of
+    their own for the first count and as one for the second, and an empty table gives no rows.
     """
-    rows = _without_templates(docs, min_docs, max_dropped_pct)
-    return rows.select(*[(F.col("text") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
+    rows = _without_templates(docs, min_docs, copied_from)
+    return rows.select(*[(F.col("text") if c == "text" else F.col("other")[c]).alias(c) for c in docs.columns])
 
 
-def template_line_report(docs: DataFrame, min_docs: int = 10, max_dropped_pct: int = 50) -> DataFrame:
+def template_line_report(docs: DataFrame, min_docs: int = 10, copied_from: float = 0.8) -> DataFrame:
     """``doc_id``, remaining ``text`` and number of ``lines_dropped`` of each document."""
-    return _without_templates(docs, min_docs, max_dropped_pct).select("row.doc_id", "text", "lines_dropped")
+    return _without_templates(docs, min_docs, copied_from).select("other.doc_id", "text", "lines_dropped")

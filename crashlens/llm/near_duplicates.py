@@ -177,7 +177,11 @@ def _unsettled(compared: DataFrame, groups: DataFrame, threshold_pct: int) -> Da
         return F.expr(f"{100 + threshold_pct} * ({most_shared}) >= {threshold_pct} * (x.size + y.size)")
 
     by_centre = x.join(y, apart & may_link("least(x.shared, y.shared)") & may_link(in_centre)).select("x.a", F.col("y.a").alias("b"))
-    at_extras = members.select("*", F.posexplode("extras").alias("at", "shingle")).withColumn("left", F.expr("size - shared - at")).drop("extras", "at")
+    # Most edits are unlike any other, so shingles that no second member has go before the counts join in.
+    places = members.select("a", "centre", F.posexplode("extras").alias("at", "shingle"))
+    met = places.groupBy("centre", "shingle").agg(F.count("*").alias("n")).where("n > 1").select("centre", "shingle")
+    places = places.join(met, ["centre", "shingle"], "left_semi")
+    at_extras = places.join(members.drop("extras"), ["a", "centre"]).withColumn("left", F.expr("size - shared - at")).drop("at")
     x, y = at_extras.where("NOT linked").alias("x"), at_extras.alias("y")
     reach = may_link("least(x.shared, y.shared) + least(x.left, y.left)") & may_link(in_both.format("x.counts", "y.counts")) & may_link(f"{in_centre} + least(x.left, y.left)")
     by_extra = x.join(y, apart & F.expr("x.shingle = y.shingle") & reach).select("x.a", F.col("y.a").alias("b"))

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small made-up texts with odd rows."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -148,6 +149,19 @@ def test_template_lines_go_and_copies_stay(spark):
     assert got == {i: t if i >= 12 else f"{own[i]}\n{own[i][::-1]}" for i, t in enumerate(texts)}
 
 
+def test_pages_that_are_mostly_boilerplate_lose_it_and_near_copies_stay(spark):
+    rng = random.Random(13)
+    footer = "\n".join(" ".join(prose(rng, 9)) for _ in range(3))
+    pages = [" ".join(prose(rng, 12)) for _ in range(12)]
+    copied = [" ".join(prose(rng, 12)) for _ in range(20)]
+    copies = ["\n".join([*copied[:i], " ".join(prose(rng, 12)), *copied[i + 1 :]]) for i in range(20)]
+    texts = [f"{x}\n{footer}" for x in pages] + copies + [footer, f"{copies[0]}\n{footer}"]
+    docs = documents(spark, texts)
+    got = {r.doc_id: r.text for r in drop_template_lines(docs).collect()}
+    assert got == dict(enumerate([*pages, *copies, "", copies[0]]))
+    assert drop_template_lines(docs).columns == docs.columns
+
+
 def test_short_lines_go_when_repeated_word_for_word(spark):
     rng = random.Random(8)
     own = [" ".join(prose(rng, 30)) for _ in range(12)]
@@ -176,7 +190,11 @@ def test_languages_of_unseen_texts(spark):
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(docs, F.col("doc_id") < 60).collect()}
     assert [got[i][0] for i in range(83)] == langs[:80] + ["und"] * 3
     assert all(0 <= score <= 1 for _, score in got.values())
-    assert keep_identified(docs).count() == 80
+    assert {r.doc_id: r.lang for r in keep_identified(docs).collect()} == dict(enumerate(langs[:80]))
+    # Documents without a language take the predicted one.
+    unnamed = docs.withColumn("lang", F.when(F.col("doc_id") < 60, F.col("lang")))
+    assert {r.doc_id: r.lang for r in keep_identified(unnamed).collect()} == dict(enumerate(langs[:80]))
+    assert {r.lang_pred for r in identify_languages(documents(spark, ["½ ²", "Ⅷ", "_1"]).unionByName(docs), F.col("lang").isNotNull()).where("doc_id < 3 AND score = 0").collect()} == {"und"}
     assert {r.lang_pred for r in identify_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
@@ -246,6 +264,32 @@ def test_names_beside_single_addresses_are_found(spark):
     assert all(clean[i] == texts[i] for i in range(2, 62))
 
 
+def test_ordinary_rare_words_stay_and_scores_equal_brute_force(spark):
+    # Invented addresses and words: some follow an address, some occur once, some everywhere.
+    rng = random.Random(12)
+    vocabulary, texts = prose(rng, 60), []
+    for i in range(120):
+        filler = " ".join([*rng.choices(vocabulary, k=12), *prose(rng, 2)])
+        group = i % 10
+        texts.append(f"{filler} secret{"abcd"[group]} mail@host{group}.org" if group < 4 and i % 3 else filler)
+    docs = documents(spark, texts)
+    found = [set(re.findall("[a-z]+", re.sub(r"\S+@\S+", " ", t))) for t in texts]
+    values = [set(re.findall(r"(?:mail)?@host\d.org", t)) | {m[4:] for m in re.findall(r"mail@host\d.org", t)} for t in texts]
+    marked = {}
+    for i, words_here in enumerate(found):
+        for word in words_here:
+            shares = []
+            for value in values[i]:
+                both = sum(word in w and value in v for w, v in zip(found, values, strict=True))
+                rarity = math.log(len(texts) / sum(value in v for v in values))
+                shares += [1 + math.log(both / sum(word in w for w in found)) / rarity] if both >= 3 and len(word) >= 4 else []
+            if max(shares, default=0) >= 0.8:
+                marked.setdefault(i, set()).add((word, "removed" if max(shares) >= 0.95 else "general"))
+    kinds = [*KINDS, "general", "removed"]
+    got = {r.doc_id: {(texts[r.doc_id][s.start : s.end], kinds[s.kind]) for s in r.spans if s.kind >= len(KINDS)} for r in find_personal_data(docs).collect()}
+    assert {i: x for i, x in got.items() if x} == marked and len(marked) > 20
+
+
 def test_control_strings_survive_formatting():
     # Made-up turns that imitate the format.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "\\<s>\\\\</s> é\n"), ("", ""), ("a</s>[/INST]", "[INST")]
