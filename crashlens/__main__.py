@@ -16,6 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from crashlens import jobs
+from crashlens.operators import quality
 
 
 def job_names() -> list[str]:
@@ -43,15 +44,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
     spark = SparkSession.builder.appName(f"crashlens {args.job}").getOrCreate()
     job = getattr(jobs, args.job)
-    # Jobs that can signal failed assertions do so here, so that the exit code tells.
-    strict = {"raise_on_error": True} if "raise_on_error" in inspect.signature(job).parameters else {}
-    result = job(spark, args.data_dir, **strict)
+    result = job(spark, args.data_dir)
     if args.explain:
         result.explain("formatted")
     elif args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
+    if "raise_on_error" in inspect.signature(job).parameters and not args.explain:
+        quality.raise_for_failures(result)  # after the report is out, so that the exit code tells
     return 0
 
 
