@@ -155,7 +155,8 @@ def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
 def _compared(pairs: DataFrame, docs: DataFrame, width: int, threshold_pct: int) -> DataFrame:
     """Full comparison of pairs ``a``, ``b``, and whether they are ``linked``."""
     wanted = KeyFilter.of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    sets = docs.mapInArrow(_sets(width, wanted), "doc_id long, shingles binary")
+    # Written down, so that no task runs the Python workers of both steps at once.
+    sets = stored(docs.mapInArrow(_sets(width, wanted), "doc_id long, shingles binary"), "shingle-sets")
     compared = _beside(pairs, sets, "shingles").mapInArrow(_compare(threshold_pct), "a long, b long, size long, size_b long, shared long, counts array<int>, extras array<long>")
     return stored(compared.withColumn("linked", F.expr(f"100 * shared >= {threshold_pct} * (size + size_b - shared)")), "compared-pairs")
 
