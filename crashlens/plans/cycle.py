@@ -88,4 +88,5 @@ def run_day(spark: SparkSession, feed: DataFrame, datasets: dict[str, Dataset],
         path = f"{lake.archive_root}/_reports/{run_date}/{name}"
         spark.table(view).write.mode("overwrite").parquet(path)
         summary.append(("report", name, spark.read.parquet(path).count(), "done"))
+        spark.catalog.dropTempView(view)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

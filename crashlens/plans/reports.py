@@ -20,6 +20,7 @@ from crashlens.operators.filters import drivers, recorded_sex, with_real_incapac
 from crashlens.operators.relational import (
     CAUSE, driver_label_shares, order_ascending, order_desc_numbers_first, share_pivot,
 )
+from crashlens.sinks.tables import follow_writes
 
 AGE_RATIO_COLUMNS = ["child_ratio", "teen_ratio", "young_adults_ratio", "old_adults_ratio", "eldery_ratio"]
 DAY_TIME_RATIO_COLUMNS = [
@@ -147,13 +148,15 @@ def publish_report_views(spark: SparkSession, crashes: DataFrame, people: DataFr
                          prefix: str = "") -> list[str]:
     """Publish the six reports as temporary views, recomputed from the staged tables on each read.
 
-    Call ``refresh_views`` with the returned names after writing to the staged tables.
+    The views follow every write of ``crashlens.sinks``. After another program has written to the
+    tables, call ``refresh_views`` with the returned names.
     """
     names = []
     for name, report in all_reports(crashes, people).items():
         view = f"{prefix}{name}"
         report.createOrReplaceTempView(view)
         names.append(view)
+    follow_writes(spark, names)
     return names
 
 

@@ -2,6 +2,10 @@
 
 All writes are distributed: every task writes its own files and the commit
 protocol publishes them at job end, so a lost executor's task is simply rerun.
+
+A view keeps the list of files that its tables had when it was defined. The
+writers of raw and staged tables therefore have published views list their
+files anew, so that a view shows what was written last.
 """
 
 from __future__ import annotations
@@ -15,6 +19,25 @@ from crashlens.settings import unique_name
 # Upper bound on rows per written file, so hot partitions split into several files.
 MAX_RECORDS_PER_FILE = 2_000_000
 
+# Session setting that names the published views, which live as long as the session.
+PUBLISHED_VIEWS = "crashlens.publishedViews"
+
+
+def follow_writes(spark: SparkSession, views: list[str]) -> None:
+    """Have the writers of this module keep the given views current."""
+    known = [v for v in spark.conf.get(PUBLISHED_VIEWS, "").split(",") if v]
+    spark.conf.set(PUBLISHED_VIEWS, ",".join(dict.fromkeys([*known, *views])))
+
+
+def refresh_published(spark: SparkSession) -> None:
+    """List the files under all published views anew; views dropped since are forgotten."""
+    views = [v for v in spark.conf.get(PUBLISHED_VIEWS, "").split(",") if v]
+    kept = [v for v in views if spark.catalog.tableExists(v)]
+    for view in kept:
+        spark.catalog.refreshTable(view)
+    if kept != views:
+        spark.conf.set(PUBLISHED_VIEWS, ",".join(kept))
+
 
 def append_to_table(df: DataFrame, table: str, path: str) -> None:
     """Append rows to a named Parquet table stored at ``path``, without deduplicating.
@@ -23,6 +46,7 @@ def append_to_table(df: DataFrame, table: str, path: str) -> None:
     """
     (df.write.mode("append").format("parquet").option("path", path)
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).saveAsTable(table))
+    refresh_published(df.sparkSession)
 
 
 def write_dated_archive(df: DataFrame, path: str, run_date: str = "run_date",
@@ -55,6 +79,7 @@ def write_year_partitioned(df: DataFrame, path: str, partition: str = "crash_yea
     (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(partition).parquet(path))
+    refresh_published(df.sparkSession)
 
 
 def overwrite_touched_partitions(df: DataFrame, path: str, partition: str = "crash_year") -> None:
@@ -62,6 +87,7 @@ def overwrite_touched_partitions(df: DataFrame, path: str, partition: str = "cra
     (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(partition).parquet(path))
+    refresh_published(df.sparkSession)
 
 
 # Folder value Spark writes for a NULL partition value.
@@ -87,6 +113,7 @@ def clear_partitions(spark: SparkSession, table: str, path: str, columns: list[t
         value = NULL_PARTITION if v is None else str(int(v))
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition} = '{value}') "
                   f"SELECT {data_columns} WHERE false")
+    refresh_published(spark)
 
 
 def stored_partitions(spark: SparkSession, path: str, partitions: str) -> list[Row]:

@@ -23,9 +23,13 @@ CAUSE = "prim_contributory_cause"
 
 
 def _replace_table(path: str, finish):
-    """A foreachBatch function that overwrites ``path`` with finish(batch)."""
+    """A foreachBatch function that overwrites ``path`` with finish(batch), which may use its batch several times."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(path)
+        batch.persist()
+        try:
+            finish(batch).write.mode("overwrite").parquet(path)
+        finally:
+            batch.unpersist()
     return write
 
 

@@ -110,3 +110,26 @@ def test_views_follow_appends_and_rebuilds(spark, scratch):
     write(["ANIMAL"], "overwrite")
     reports.refresh_views(spark, ["followed"])
     assert causes() == {"ANIMAL"}
+
+
+def test_published_views_follow_the_writers(spark, scratch):
+    from crashlens.operators.staging import with_crash_year
+    from crashlens.sinks import overwrite_touched_partitions, write_year_partitioned
+    from handmade import CRASHES
+    crashes, people = f"{scratch}/crashes", f"{scratch}/people"
+
+    def staged(causes, year):
+        rows = [dict(CRASHES[0], prim_contributory_cause=c, crash_date=f"{year}-03-01T08:00:00.000") for c in causes]
+        return with_crash_year(stage_crashes(raw_crashes(spark, rows)))
+
+    def causes():
+        return {r[0] for r in spark.table("follow_severity_by_cause").collect()}
+
+    write_year_partitioned(staged(["ICE"], 2022), crashes)
+    write_year_partitioned(with_crash_year(stage_people(raw_people(spark))), people)
+    reports.publish_report_views(spark, spark.read.parquet(crashes), spark.read.parquet(people), "follow_")
+    assert causes() == {"ICE"}
+    overwrite_touched_partitions(staged(["SPEED"], 2023), crashes)
+    assert causes() == {"ICE", "SPEED"}
+    write_year_partitioned(staged(["ANIMAL"], 2021), crashes)
+    assert causes() == {"ANIMAL"}

@@ -45,6 +45,43 @@ def test_each_page_once_across_files_and_reruns(spark, scratch):
     assert keys == ["c1", "c2", "c3", "c4", "c5", "c6", "c7", "c8", "c9"]
 
 
+def test_ingest_shuffles_no_bodies_and_reads_odd_paths(spark, scratch):
+    from crashlens.streaming.ingest import landed_pages, with_place
+    landing = f"{scratch}/landed pages+100%25"
+    land(spark, landing, "k-crash", page_bodies(CRASHES, 2))
+    chosen = with_place(spark.read.parquet(landing)).where("page_offset IN (0, 200)").select("landed_file", "landed_row")
+    for limit in (10, 0):  # broadcast places, then a shuffled join
+        assert sorted(r.page_offset for r in landed_pages(chosen, limit).collect()) == [0, 200]
+    p = paths(scratch, "odd")
+    query = start_ingest(spark, landing, CRASH_DATASET, p)
+    run_to_end(query)
+    assert spark.read.parquet(p.output).count() == len(CRASHES)
+    shuffled = [line for line in query._jsq.explainInternal(True).splitlines() if "Exchange" in line]
+    assert shuffled and not any("body" in line for line in shuffled)
+
+
+def test_ingest_of_nothing_leaves_an_empty_table(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(spark, landing, "k-people", page_bodies(PEOPLE[:2], 2))
+    p = paths(scratch, "nothing")
+    run_to_end(start_ingest(spark, landing, CRASH_DATASET, p))
+    assert spark.read.parquet(p.output).count() == 0
+
+
+def test_quarantine_forgets_pages_once_a_usable_fetch_arrives(spark, scratch):
+    from crashlens.streaming import start_quarantine
+    landing = f"{scratch}/landing"
+    good = page_bodies(CRASHES, 4)
+    land(spark, landing, "k-crash", [good[0], "[{cut", ""], offsets=[0, 4, 8])  # bodies cut short, made up for this test
+    p = paths(scratch, "quarantine")
+    run_to_end(start_quarantine(spark, landing, p))
+    assert sorted(r.page_offset for r in spark.read.parquet(p.output).collect()) == [4, 8]
+    land(spark, landing, "k-crash", [good[1], good[1], good[1], "[{cut"], start_id=10, offsets=[4, 4, 4, 8])
+    run_to_end(start_quarantine(spark, landing, p))
+    left = spark.read.parquet(p.output).collect()
+    assert [(r.page_offset, r.fetches, r.page_id, r.reason) for r in left] == [(8, 2, 13, "parse")]
+
+
 def test_dedupe_state_survives_restart(spark, scratch):
     landing = f"{scratch}/landing"
     land(spark, landing, "k-crash", page_bodies(CRASHES[:4], 4))
