@@ -131,16 +131,6 @@ def injury_total_by_cause(crashes: DataFrame) -> DataFrame:
         .alias("total_injuries"))
 
 
-def with_grand_total(grouped: DataFrame, count_column: str, total_name: str, source: DataFrame,
-                     source_total: Column) -> DataFrame:
-    """Attach a table-wide value to every grouped row as a scalar subquery.
-
-    Spark computes the one-row aggregate once and passes the value to every
-    task, so no group is moved anywhere to compute it.
-    """
-    return grouped.withColumn(total_name, source.agg(source_total).scalar())
-
-
 # ---------------------------------------------------------------- aggregations
 
 def count_rows(df: DataFrame, key: str, name: str = "n") -> DataFrame:
@@ -157,14 +147,6 @@ def sum_by(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return df.groupBy(key).agg(F.sum(value).alias(name))
 
 
-def max_of(df: DataFrame, column: str, name: str) -> DataFrame:
-    return df.agg(F.max(column).alias(name))
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    return df.select(column).distinct()
-
-
 def share_pivot(df: DataFrame, key: str, label_column: str, labels: list[str],
                 names: list[str], mask_null_key: bool = False) -> DataFrame:
     """Per key, rows with each listed label as a percentage of all the key's rows.

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.settings import cut_lineage
+
 SALT = "_salt"
 SALTS = "_salts"
 # Rows of one key that a single task handles comfortably; only keys above
@@ -31,12 +33,12 @@ def hot_keys(keyed: DataFrame, key: str, partitions: int, share: int) -> DataFra
     """Keys with more than ``share`` rows, with the number of salts each gets.
 
     With ``share`` at least rows/partitions, fewer than ``partitions`` keys
-    qualify. The result is cached: both join sides read it.
+    qualify. The result is written down: both join sides read it.
     """
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     hot = counts.where(F.col("n") > F.lit(share)).select(
         key, F.least(F.lit(partitions), F.ceil(F.col("n") / F.lit(share))).cast("int").alias(SALTS))
-    return F.broadcast(hot.cache())
+    return F.broadcast(cut_lineage(hot))
 
 
 def _salted(big: DataFrame, key: str, hot: DataFrame) -> DataFrame:

@@ -27,11 +27,6 @@ RECORD_SCHEMA = "array<map<string,string>>"
 BROADCAST_PAGE_LIMIT = 2_000_000
 
 
-def read_feed_pages(source) -> DataFrame:
-    """The landed page table of a ``TableSource``."""
-    return source.read("feed_pages")
-
-
 def valid_body(body: Column) -> Column:
     """True when the text parses as a JSON array (empty and truncated text do not)."""
     return F.json_array_length(body).isNotNull()
@@ -83,23 +78,6 @@ def page_records(fetches: DataFrame) -> DataFrame:
     return parsed
 
 
-def project_records(records: DataFrame, columns: list[str], keep: tuple[str, ...] = ("run_date",)) -> DataFrame:
-    """Turn record maps into the named string columns, plus page columns in ``keep``."""
-    return records.select(
-        *[F.col("record").getItem(c).alias(c) for c in columns],
-        *keep,
-    )
-
-
-def records_for(feed: DataFrame, dataset_key: str, run_mode: str | None = None,
-                broadcast_limit: int = BROADCAST_PAGE_LIMIT) -> DataFrame:
-    """Records of the counted pages of one dataset, optionally of one run mode."""
-    pages = feed.where(F.col("dataset_key") == dataset_key)
-    if run_mode is not None:
-        pages = pages.where(F.col("run_mode") == run_mode)
-    return page_records(counted_fetches(pages, broadcast_limit))
-
-
 def dated_after_cutoff(df: DataFrame, date_column: str, run_date: Column) -> DataFrame:
     """Rows whose date text parses and is strictly after midnight of the day before run_date."""
     return df.where(to_timestamp_ntz(F.col(date_column)) > previous_day_cutoff(run_date))

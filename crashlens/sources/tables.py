@@ -63,7 +63,3 @@ class TableSource:
         stage_crashes(self.read("crashes_data")).createOrReplaceTempView("stg_crashes")
         stage_people(self.read("people_data")).createOrReplaceTempView("stg_people")
         return ["crashes_data", "people_data", "feed_pages", "datasets", "stg_crashes", "stg_people"]
-
-
-def read_dataset_settings(spark: SparkSession, root: str) -> dict[str, Dataset]:
-    return TableSource(spark, root).datasets()

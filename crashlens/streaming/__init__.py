@@ -2,7 +2,7 @@
 
 Pages are read as a file stream of landed page files; each page is counted
 once across the whole stream (streaming deduplication on the page key, whose
-state holds only keys), and records go to exactly-once Parquet file sinks or to
+state holds only keys), and records go to exactly-once Parquet tables or to
 result tables replaced on every micro-batch.
 """
 
